@@ -230,36 +230,41 @@ class PageRank:
                                     F.lit(1.0 / self.n if self.n else 0.0).alias("rank"))
 
     def run(self, rounds: int = 40, snapshot_rounds=(), start: DataFrame | None = None,
-            start_round: int = 0, on_round=None) -> PageRankResult:
+            start_round: int = 0, on_round=None, history=None) -> PageRankResult:
         """Run rounds ``start_round + 1 .. rounds`` from ``start`` (uniform when None).
 
-        ``on_round(round, ranks)`` sees each materialized round, e.g. to save it.
-        Rounds listed in ``snapshot_rounds`` stay available in the result.
+        ``on_round(round, ranks, stats)`` sees each materialized round and the
+        scalars of all rounds so far; it may return a stored copy of the ranks,
+        which then replaces their lineage. ``history`` holds the scalars of the
+        rounds before ``start_round`` when resuming. Rounds listed in
+        ``snapshot_rounds`` stay available in the result.
         """
         if self.n == 0:
             empty = self.vertices.select("node", F.lit(0.0).alias("rank"))
             return PageRankResult(empty, 0)
         with fixed_plans(self.spark):
-            return self._run(rounds, snapshot_rounds, start, start_round, on_round)
+            return self._run(rounds, snapshot_rounds, start, start_round, on_round, history)
 
-    def _run(self, rounds, snapshot_rounds, start, start_round, on_round) -> PageRankResult:
+    def _run(self, rounds, snapshot_rounds, start, start_round, on_round, history) -> PageRankResult:
         keep = set(snapshot_rounds)
         prev = (start if start is not None else self.initial()).persist(self.storage)
         stats = self._measure(prev, start_round)
-        history, snaps, prev_round = [], {}, start_round
+        history, snaps, prev_round = list(history or []), {}, start_round
         for rnd in range(start_round + 1, rounds + 1):
             base = (1.0 - self.beta) / self.n + self.beta * stats.dangling / self.n
             ranks = self._round_frame(prev, base).persist(self.storage)
             stats = self._measure(ranks, rnd)
-            if rnd % self.checkpoint_every == 0 or rnd == rounds:
+            history.append(stats)
+            stored = on_round(rnd, ranks, history) if on_round is not None else None
+            if stored is not None:
+                ranks.unpersist()
+                ranks = stored
+            elif rnd % self.checkpoint_every == 0:
                 cut = ranks.checkpoint(eager=True)
                 ranks.unpersist()
                 ranks = cut
-            history.append(stats)
             if rnd in keep:
                 snaps[rnd] = ranks.select("node", "rank")
-            if on_round is not None:
-                on_round(rnd, ranks)
             if prev_round not in keep:
                 prev.unpersist()
             prev, prev_round = ranks, rnd

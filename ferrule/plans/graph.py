@@ -111,3 +111,9 @@ def top_bottom_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest and five lowest ranked nodes after 40 rounds."""
     _, res = _run(spark, tables_dir)
     return g.top_bottom(res.ranks, 5)
+
+
+def edge_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge lines read as a stream, keeping the set of distinct edges."""
+    from ferrule.streaming.jobs import edge_stream_dedup as job
+    return job(spark, tables_dir, "edge_text.parquet")

@@ -178,3 +178,15 @@ def tfidf_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The command log as typed actions in log order."""
     return actions(spark, tables_dir)
+
+
+def action_log_stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The command log read as a stream, answered against the static pages."""
+    from ferrule.streaming.jobs import action_log_stream_replay as job
+    return job(spark, tables_dir, table(spark, tables_dir, "page_file"), "action_log.parquet")
+
+
+def page_stream_indexing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page files read as a stream, keeping a stored index current."""
+    from ferrule.streaming.jobs import page_stream_indexing as job
+    return job(spark, tables_dir, "page_file.parquet")
