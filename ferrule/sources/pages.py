@@ -21,16 +21,25 @@ def pages_from_table(page_file: DataFrame, name_col: str = "page_name",
 def read_page_folder(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, text)`` with one row per file of a folder, read whole as UTF-8.
 
-    ``binaryFile`` lists empty files too (a text reader would skip them), and the
-    file name comes from the decoded path, so names keep their exact spelling.
-    Folder readers hide names starting with ``_`` or ``.``; such pages must be
-    supplied through ``pages_from_table``.
+    File readers skip zero-length files, but an empty file is a page with no
+    words, so those are added back from the folder listing (names only, the
+    same listing the reader makes). Folder readers hide names starting with
+    ``_`` or ``.``; such pages must come through ``pages_from_table``.
     """
     files = spark.read.format("binaryFile").load(path)
     name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
-    return files.select(
+    read = files.select(
         F.url_decode(name).alias("doc_id"),
         F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("text"))
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    empty = [(str(st.getPath().getName()), "") for st in fs.listStatus(root)
+             if st.isFile() and st.getLen() == 0
+             and not str(st.getPath().getName()).startswith(("_", "."))]
+    if not empty:
+        return read
+    return read.unionByName(spark.createDataFrame(empty, "doc_id string, text string"))
 
 
 def missing_pages(actions: DataFrame, docs: DataFrame) -> DataFrame:

@@ -120,9 +120,9 @@ def action_log_stream_replay(spark: SparkSession, source: str, page_file: DataFr
       every stored add up to the frontier for visibility, and written under
       ``answers/b=<id>``; the frontier goes to ``progress/b=<id>``.
 
-    After the stream ends, commands beyond the frontier (positions that never
-    arrived) are answered from everything stored. The page index is built once
-    before the stream starts.
+    The returned table adds provisional answers for commands beyond the frontier
+    (positions not yet arrived), computed from everything stored but not
+    written. The page index is built once before the stream starts.
     """
     out = (out_dir or work_dir(spark, "action_log_stream_replay")).rstrip("/")
     docs = ti.spread(pages_from_table(page_file))
@@ -179,10 +179,12 @@ def action_log_stream_replay(spark: SparkSession, source: str, page_file: DataFr
          .foreachBatch(step).option("checkpointLocation", f"{out}/_ckpt")
          .trigger(availableNow=True).start())
     _run(q)
-    if batches("commands"):
-        lo = frontier_before(1 << 62)
-        write_once(answer(stored_commands(), lo, None), f"{out}/answers/b=final")
     paths = batches("answers")
     if not paths:
         return spark.createDataFrame([], "seq bigint, message string")
-    return spark.read.parquet(*paths).select("seq", "message")
+    emitted = spark.read.parquet(*paths).select("seq", "message")
+    # Commands past the frontier wait for the missing positions. They are
+    # answered here from what has arrived, but never written, so a later run
+    # that receives the missing rows emits them exactly once.
+    pending = answer(stored_commands(), frontier_before(1 << 62), None)
+    return emitted.unionByName(pending.select("seq", "message"))
