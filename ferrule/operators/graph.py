@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferrule.session import ensure_checkpoint_dir, default_partitions
+from ferrule.session import ensure_checkpoint_dir
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -111,21 +111,25 @@ def dangling_mass(dedup: DataFrame, beta: float = 0.8) -> DataFrame:
 
 
 @contextmanager
-def fixed_plans(spark):
-    """Plan each round statically while the block runs.
-
-    The loop lays out its own partitioning (edges and ranks hashed the same way),
-    so adaptive re-planning has nothing to improve, but re-planning the nested
-    cached plans of every round costs more than the round itself on small data.
-    The session's setting is restored afterwards.
+def fixed_plans(spark, partitions: int):
+    """Plan each round statically, with ``partitions`` shuffle partitions.
+
+    The loop lays out its own partitioning (edges, vertices and ranks hashed the
+    same way, so joins between them move nothing). Adaptive re-planning would
+    only undo that, and re-planning the nested cached plans of every round costs
+    more than the round itself on small data. The session's settings are
+    restored afterwards.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    keys = {"spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(partitions)}
+    before = {k: spark.conf.get(k) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 @dataclass
@@ -156,63 +160,87 @@ class PageRank:
     * a source with many out-edges spreads them over ``salt`` buckets of at most
       ``edges_per_bucket`` edges (salt = hash of dst), so a hot source is split
       over several tasks instead of loading one;
-    * each round the rank of a node is repeated once per bucket of its edges
-      (``sum ceil(out_degree / edges_per_bucket)`` rows, at most nodes plus
+    * each round the rank of a salted node is repeated once per bucket of its
+      edges (``sum ceil(out_degree / edges_per_bucket)`` rows, at most nodes plus
       edges / edges_per_bucket), partitioned the same way, so the join runs
-      partition by partition;
+      partition by partition; without heavy sources the edges are hashed by
+      src alone and the rank table (hashed by node) joins them in place;
     * contributions are summed by destination with map-side partial sums, so a
-      hot destination costs one row per task, and merged with the vertex table
-      in the same aggregation.
+      hot destination costs one row per task, and joined back to the vertex
+      table, which is hashed the same way.
 
     Each round is materialized once; its aggregate returns the dangling mass, the
     total and the top node. Lineage is cut with a reliable checkpoint every
     ``checkpoint_every`` rounds, so a lost executor recomputes at most that many
-    rounds.
+    rounds, and the plans of later rounds stay small.
     """
 
     def __init__(self, dedup: DataFrame, beta: float = 0.8, partitions: int | None = None,
-                 edges_per_bucket: int = 1 << 20, checkpoint_every: int = 10,
+                 edges_per_bucket: int = 1 << 20, edges_per_partition: int = 1 << 22,
+                 checkpoint_every: int = 5,
                  storage: StorageLevel = StorageLevel.MEMORY_AND_DISK):
         self.spark = dedup.sparkSession
         self.beta = float(beta)
-        self.parts = partitions or default_partitions(self.spark)
         self.checkpoint_every = checkpoint_every
         self.storage = storage
         ensure_checkpoint_dir(self.spark)
-        deg = vertex_degrees(dedup)
+        # Degrees and the edge layout both read the distinct edges; keep them
+        # while the two tables are built.
+        dedup = dedup.persist(storage)
         buckets = F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(edges_per_bucket))).cast("int")
-        self.vertices = (deg.select("node", "out_degree", buckets.alias("nb"))
-                         .repartition(self.parts, "node").persist(storage))
-        self.n = self.vertices.count()
+        deg = (vertex_degrees(dedup).select("node", "out_degree", buckets.alias("nb"))
+               .persist(storage))
+        row = deg.agg(F.count("*").alias("n"), F.max("nb").alias("nb"),
+                      F.sum("out_degree").alias("e")).collect()[0]
+        self.n = int(row["n"])
+        # Enough partitions for every core, and about edges_per_partition edges each.
+        self.parts = partitions or max(self.spark.sparkContext.defaultParallelism,
+                                       -(-int(row["e"] or 0) // edges_per_partition))
+        self.vertices = deg.repartition(self.parts, "node").persist(storage)
+        self.vertices.count()
+        deg.unpersist()
+        # Salt only when some source has more edges than one bucket holds.
+        self.salted = (row["nb"] or 1) > 1
         w = self.vertices.filter(F.col("out_degree") > 0).select(
             F.col("node").alias("src"), "out_degree", "nb")
-        salt = F.pmod(F.xxhash64("dst"), F.col("nb")).cast("int")
-        self.edges = (dedup.join(w, "src")
-                      .select("src", salt.alias("salt"), "dst",
-                              (F.lit(1.0) / F.col("out_degree")).alias("w"))
-                      .repartition(self.parts, "src", "salt").persist(storage))
+        joined = dedup.join(w, "src")
+        if self.salted:
+            salt = F.pmod(F.xxhash64("dst"), F.col("nb")).cast("int")
+            self.edges = (joined.select("src", salt.alias("salt"), "dst",
+                                        (F.lit(1.0) / F.col("out_degree")).alias("w"))
+                          .repartition(self.parts, "src", "salt").persist(storage))
+        else:
+            # Hashed like the rank table (by node), so the join moves nothing.
+            self.edges = (joined.select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
+                          .repartition(self.parts, "src").persist(storage))
         self.edges.count()
+        dedup.unpersist()
 
     def _round_frame(self, ranks: DataFrame, base: float) -> DataFrame:
-        """The next rank table ``(node, out_degree, nb, rank)`` from ``ranks``."""
-        spread = (ranks.filter(F.col("out_degree") > 0)
-                  .select(F.col("node").alias("src"),
-                          F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"),
-                          "rank")
-                  .repartition(self.parts, "src", "salt"))
-        # Hash join on the co-partitioned sides: the edge table is neither moved
-        # nor sorted; only the (smaller) rank side is hashed per task.
-        sent = (self.edges.join(spread.hint("shuffle_hash"), ["src", "salt"])
-                .select(F.col("dst").alias("node"),
-                        F.lit(None).cast("long").alias("out_degree"),
-                        F.lit(None).cast("int").alias("nb"),
-                        (F.col("rank") * F.col("w")).alias("c")))
-        keep = self.vertices.select("node", "out_degree", "nb", F.lit(0.0).alias("c"))
-        summed = (keep.unionByName(sent).groupBy("node")
-                  .agg(F.max("out_degree").alias("out_degree"), F.max("nb").alias("nb"),
-                       F.sum("c").alias("c")))
-        return summed.select("node", "out_degree", "nb",
-                             (F.lit(self.beta) * F.col("c") + F.lit(base)).alias("rank"))
+        """The next rank table ``(node, out_degree, nb, rank)`` from ``ranks``.
+
+        Rank tables are hash-partitioned by node like the vertex table, so the
+        final join with the vertices moves nothing; without salting, neither
+        does the join with the edges.
+        """
+        senders = ranks.filter(F.col("out_degree") > 0)
+        if self.salted:
+            spread = (senders.select(F.col("node").alias("src"),
+                                     F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"),
+                                     "rank")
+                      .repartition(self.parts, "src", "salt"))
+            keys = ["src", "salt"]
+        else:
+            spread = senders.select(F.col("node").alias("src"), "rank")
+            keys = ["src"]
+        # Hash join on co-partitioned sides: the edge table is neither moved nor
+        # sorted; only the (smaller) rank side is hashed per task.
+        summed = (self.edges.join(spread.hint("shuffle_hash"), keys)
+                  .groupBy(F.col("dst").alias("node"))
+                  .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
+        return (self.vertices.join(summed.hint("shuffle_hash"), "node", "left")
+                .select("node", "out_degree", "nb",
+                        (F.lit(self.beta) * F.coalesce("c", F.lit(0.0)) + F.lit(base)).alias("rank")))
 
     def _measure(self, ranks: DataFrame, rnd: int) -> RoundStats:
         row = ranks.agg(
@@ -242,7 +270,7 @@ class PageRank:
         if self.n == 0:
             empty = self.vertices.select("node", F.lit(0.0).alias("rank"))
             return PageRankResult(empty, 0)
-        with fixed_plans(self.spark):
+        with fixed_plans(self.spark, self.parts):
             return self._run(rounds, snapshot_rounds, start, start_round, on_round, history)
 
     def _run(self, rounds, snapshot_rounds, start, start_round, on_round, history) -> PageRankResult:
