@@ -15,14 +15,13 @@ where D is the previous round's rank held by nodes with no out-edges.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferrule.session import ensure_checkpoint_dir
+from ferrule.session import ensure_checkpoint_dir, fixed_plans
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -110,28 +109,6 @@ def dangling_mass(dedup: DataFrame, beta: float = 0.8) -> DataFrame:
                       .otherwise(F.lit(0.0)).alias("share"))
 
 
-@contextmanager
-def fixed_plans(spark, partitions: int):
-    """Plan each round statically, with ``partitions`` shuffle partitions.
-
-    The loop lays out its own partitioning (edges, vertices and ranks hashed the
-    same way, so joins between them move nothing). Adaptive re-planning would
-    only undo that, and re-planning the nested cached plans of every round costs
-    more than the round itself on small data. The session's settings are
-    restored afterwards.
-    """
-    keys = {"spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(partitions)}
-    before = {k: spark.conf.get(k) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
-
-
 @dataclass
 class RoundStats:
     """What each PageRank round reports back to the driver (a few scalars)."""

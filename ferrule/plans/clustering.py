@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.operators import clustering as cl
+from ferrule.operators.text_index import spread
 from ferrule.plans.tables import table
 from ferrule.sources.points import parse_points, point_file_summary
 
@@ -19,7 +20,7 @@ DRAW_US = (0.0, 0.25, 0.5, 0.75, 0.999999)
 
 def points(spark: SparkSession, tables_dir: str, persist: bool = True) -> DataFrame:
     """Valid points of the point file, kept for the iterative jobs."""
-    pts = parse_points(table(spark, tables_dir, "vector_text")).points
+    pts = parse_points(spread(table(spark, tables_dir, "vector_text"))).points
     return pts.persist(StorageLevel.MEMORY_AND_DISK) if persist else pts
 
 

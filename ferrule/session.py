@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for tables a job lays out itself."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+@contextmanager
+def fixed_plans(spark, partitions: int):
+    """Plan each round statically, with ``partitions`` shuffle partitions.
+
+    Iterative jobs run one small job per round over cached tables and lay out
+    their own partitioning (for PageRank: edges, vertices and ranks hashed the
+    same way, so joins between them move nothing). Adaptive re-planning would
+    only undo that, and re-planning the nested cached plans of every round costs
+    more than the round itself on small data. The session's settings are
+    restored afterwards.
+    """
+    keys = {"spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(partitions)}
+    before = {k: spark.conf.get(k) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
