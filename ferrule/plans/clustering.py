@@ -189,3 +189,8 @@ def compare_seedings(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = points(spark, tables_dir)
     runs = table(spark, tables_dir, "seeding_run").orderBy("run_id").collect()
     return spark.createDataFrame(compare_runs(pts, runs), RESULT_SCHEMA)
+
+
+def point_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad non-blank lines of the point file with the reason they were rejected."""
+    return parse_points(spread(table(spark, tables_dir, "vector_text"))).quarantine

@@ -111,3 +111,14 @@ SELECT us.u,
                           (SELECT max(point_id) FROM w)) END AS point_id
 FROM us, tot WHERE tot.n > 0
 """
+
+# Reasons are checked in this order: field count, number syntax, finiteness.
+POINT_FILE_QUARANTINE_SQL = _with(_POINTS) + f"""
+SELECT line_no, line,
+       CASE WHEN len(f) <> 58 THEN 'expected 58 fields, got ' || len(f)
+            WHEN NOT list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '{NUMBER_RE}')))
+              THEN 'field is not a decimal number'
+            ELSE 'field is not finite' END AS reason
+FROM tagged JOIN vector_text USING (line_no)
+WHERE body <> '' AND NOT ok
+"""

@@ -117,3 +117,8 @@ def edge_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge lines read as a stream, keeping the set of distinct edges."""
     from ferrule.streaming.jobs import edge_stream_dedup as job
     return job(spark, tables_dir, "edge_text.parquet")
+
+
+def edge_list_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge lines whose first two fields are not 64-bit integers."""
+    return parse_edges(edge_lines(spark, tables_dir)).quarantine

@@ -114,3 +114,9 @@ WHERE place <= 5
 
 PAGERANK_RUN_SQL = PAGERANK_SQL
 EDGE_STREAM_DEDUP_SQL = DISTINCT_EDGES_SQL
+
+EDGE_LIST_QUARANTINE_SQL = _with(_EDGES) + """
+SELECT c.line_no, t.line FROM classified c JOIN edge_text t USING (line_no)
+WHERE c.body <> '' AND NOT starts_with(c.body, '#') AND c.nf >= 2
+  AND (c.src IS NULL OR c.dst IS NULL)
+"""

@@ -53,6 +53,9 @@ CASES = {
     "kcenter_radius": (clustering.kcenter_radius, clustering_sql.KCENTER_RADIUS_SQL),
     "objective_by_k": (clustering.objective_by_k, clustering_sql.OBJECTIVE_BY_K_SQL),
     "weighted_draw": (clustering.weighted_draw, clustering_sql.WEIGHTED_DRAW_SQL),
+    "point_file_quarantine": (clustering.point_file_quarantine,
+                              clustering_sql.POINT_FILE_QUARANTINE_SQL),
+    "edge_list_quarantine": (graph.edge_list_quarantine, graph_sql.EDGE_LIST_QUARANTINE_SQL),
 }
 
 
