@@ -269,6 +269,11 @@ class PageRank:
                 ranks.unpersist()
                 ranks = cut
             if rnd in keep:
+                if stored is None and rnd % self.checkpoint_every:
+                    # Kept rounds outlive the loop's cached tables.
+                    cut = ranks.checkpoint(eager=True)
+                    ranks.unpersist()
+                    ranks = cut
                 snaps[rnd] = ranks.select("node", "rank")
             if prev_round not in keep:
                 prev.unpersist()

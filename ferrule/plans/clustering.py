@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,20 @@ SEED = 42
 DRAW_US = (0.0, 0.25, 0.5, 0.75, 0.999999)
 
 
-def points(spark: SparkSession, tables_dir: str, persist: bool = True) -> DataFrame:
-    """Valid points of the point file, kept for the iterative jobs."""
-    pts = parse_points(spread(table(spark, tables_dir, "vector_text"))).points
-    return pts.persist(StorageLevel.MEMORY_AND_DISK) if persist else pts
+def points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid points of the point file."""
+    return parse_points(spread(table(spark, tables_dir, "vector_text"))).points
+
+
+@contextmanager
+def kept(df: DataFrame):
+    """Cache ``df`` while an iterative job reads it repeatedly, then release it;
+    lazy results built on ``df`` afterwards read their input again."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
 
 def fixed_centers(pts: DataFrame, k: int = N_FIXED) -> list[cl.Center]:
@@ -36,7 +48,7 @@ def centers_frame(spark: SparkSession, centers) -> DataFrame:
 
 def load_point_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated points; the label field stays as the last coordinate."""
-    return points(spark, tables_dir, persist=False)
+    return points(spark, tables_dir)
 
 
 def point_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +76,8 @@ def farthest_point(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _traversal(spark, tables_dir, track=False):
     pts = points(spark, tables_dir)
-    return pts, cl.kcenter(pts, K_TRAVERSAL, track=track)
+    with kept(pts):
+        return pts, cl.kcenter(pts, K_TRAVERSAL, track=track)
 
 
 def kcenter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,13 +104,15 @@ def objective_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weighted_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draws proportional to squared distance from the first point, five fixed u."""
     pts = points(spark, tables_dir)
-    rows = cl.weighted_draws(pts, DRAW_US)
+    with kept(pts):
+        rows = cl.weighted_draws(pts, DRAW_US)
     return spark.createDataFrame(rows, "u double, point_id bigint")
 
 
 def _seeds(spark, tables_dir):
     pts = points(spark, tables_dir)
-    return pts, cl.kmeans_pp(pts, K_SEEDS, SEED).centers
+    with kept(pts):
+        return pts, cl.kmeans_pp(pts, K_SEEDS, SEED).centers
 
 
 def kmeans_pp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,8 +142,9 @@ def center_cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coreset_seeding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten centers seeded from a 50-point farthest-first summary, scored on all points."""
     pts = points(spark, tables_dir)
-    chosen, _ = cl.coreset_seeding(pts, K_SEEDS, K_TRAVERSAL, SEED)
-    obj = cl.objective_value(pts, [c for _, _, c in chosen])
+    with kept(pts):
+        chosen, _ = cl.coreset_seeding(pts, K_SEEDS, K_TRAVERSAL, SEED)
+        obj = cl.objective_value(pts, [c for _, _, c in chosen])
     rows = [(rank, srank, c.point_id, obj) for rank, srank, c in chosen]
     return spark.createDataFrame(
         rows, "center_rank int, summary_rank int, point_id bigint, objective double")
@@ -188,7 +204,9 @@ def compare_seedings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct k-means++ against coreset seeding for every experiment of seeding_run."""
     pts = points(spark, tables_dir)
     runs = table(spark, tables_dir, "seeding_run").orderBy("run_id").collect()
-    return spark.createDataFrame(compare_runs(pts, runs), RESULT_SCHEMA)
+    with kept(pts):
+        rows = compare_runs(pts, runs)
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
 def point_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,8 +76,12 @@ def dangling_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run(spark, tables_dir, snapshot_rounds=()):
+    """Run PageRank and release its cached edge and vertex tables; the final
+    round and kept rounds are checkpointed, so results do not depend on them."""
     pr = g.PageRank(dedup_edges(spark, tables_dir), BETA)
-    return pr, pr.run(ROUNDS, snapshot_rounds=snapshot_rounds)
+    res = pr.run(ROUNDS, snapshot_rounds=snapshot_rounds)
+    pr.release()
+    return pr, res
 
 
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def _direct_kmeans_pp(x, k, seed):
 
 @pytest.fixture(scope="module")
 def small_points(spark, data_root):
-    return cp.points(spark, f"{data_root}/sf0.01")
+    return cp.points(spark, f"{data_root}/sf0.01").cache()
 
 
 def test_kmeans_pp_matches_direct_computation(small_points):
