@@ -7,6 +7,7 @@ whole-stage code generation compiles; no Python runs per row.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 
@@ -18,11 +19,24 @@ from pyspark.sql import functions as F
 
 def sq_dist(features: Column | str, center: Sequence[float]) -> Column:
     """Squared Euclidean distance between an ``array<double>`` column and a
-    fixed center, summed left to right over the coordinates (no square root)."""
+    fixed center, summed left to right over the coordinates (no square root).
+
+    For a column given by name the expression is written as one SQL string, so
+    building it costs one call into the JVM instead of several per coordinate;
+    ``repr`` of a double parses back to the same double.
+    """
+    values = [float(c) for c in center]
+    if isinstance(features, str) and all(math.isfinite(v) for v in values):
+        name = "`" + features.replace("`", "``") + "`"
+        acc = "0.0D"
+        for i, v in enumerate(values):
+            d = f"({name}[{i}] - ({v!r}D))"
+            acc = f"({acc} + ({d} * {d}))"
+        return F.expr(acc)
     f = F.col(features) if isinstance(features, str) else features
     acc = F.lit(0.0)
-    for i, c in enumerate(center):
-        d = f[i] - F.lit(float(c))
+    for i, c in enumerate(values):
+        d = f[i] - F.lit(c)
         acc = acc + d * d
     return acc
 
