@@ -173,8 +173,7 @@ class PageRank:
         # Enough partitions for every core, and about edges_per_partition edges each.
         self.parts = partitions or max(self.spark.sparkContext.defaultParallelism,
                                        -(-int(row["e"] or 0) // edges_per_partition))
-        self.vertices = deg.repartition(self.parts, "node").persist(storage)
-        self.vertices.count()
+        self.vertices = self._pin(deg, "node")
         deg.unpersist()
         # Salt only when some source has more edges than one bucket holds.
         self.salted = (row["nb"] or 1) > 1
@@ -183,16 +182,33 @@ class PageRank:
         joined = dedup.join(w, "src")
         if self.salted:
             salt = F.pmod(F.xxhash64("dst"), F.col("nb")).cast("int")
-            self.edges = (joined.select("src", salt.alias("salt"), "dst",
-                                        (F.lit(1.0) / F.col("out_degree")).alias("w"))
-                          .repartition(self.parts, "src", "salt").persist(storage))
+            self.edges = self._pin(
+                joined.select("src", salt.alias("salt"), "dst",
+                              (F.lit(1.0) / F.col("out_degree")).alias("w")),
+                "src", "salt")
         else:
             # Hashed like the rank table (by node), so the join moves nothing.
-            self.edges = (joined.select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
-                          .repartition(self.parts, "src").persist(storage))
-        self.edges.count()
+            self.edges = self._pin(
+                joined.select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")),
+                "src")
         dedup.unpersist()
 
+    def _pin(self, df: DataFrame, *keys: str) -> DataFrame:
+        """Store ``df`` in the checkpoint folder, then keep it hashed by ``keys``
+        into ``parts`` partitions and cached.
+
+        The stored copy survives lost executors (a lost cached block is rebuilt
+        from it, not from the raw lines), and the plan the 40 rounds join is the
+        stored leaf plus one exchange, so no round re-analyzes the parsing and
+        de-duplication plan behind it. The cache, planned statically, keeps the
+        hash partitioning that lets every round join in place.
+        """
+        stored = df.checkpoint(eager=True)
+        with fixed_plans(self.spark, self.parts):
+            cut = stored.repartition(self.parts, *keys).persist(self.storage)
+            cut.count()
+        return cut
+
     def _round_frame(self, ranks: DataFrame, base: float) -> DataFrame:
         """The next rank table ``(node, out_degree, nb, rank)`` from ``ranks``.
 
