@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -18,6 +19,7 @@ K_TRAVERSAL = 50    # farthest-first centers
 K_SEEDS = 10        # k-means++ centers
 SEED = 42
 DRAW_US = (0.0, 0.25, 0.5, 0.75, 0.999999)
+MAX_PARALLEL_CHAINS = 4    # iterative jobs of one experiment table run side by side
 
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,11 +169,17 @@ def compare_runs(pts: DataFrame, runs: list, centers_out: list | None = None) ->
         dim = len(pts.select("features").first()["features"])
     valid = [r for r in runs if r["k"] < r["k1"]]
     max_k1 = max([r["k1"] for r in valid], default=0)
-    summary = cl.kcenter(pts, max_k1).centers if max_k1 > 0 else []
-    seeded = {}
-    for seed in sorted({r["seed"] for r in valid}):
-        ks = [r["k"] for r in valid if r["seed"] == seed]
-        seeded[seed] = cl.kmeans_pp(pts, max(ks), seed, track=True)
+    seeds = sorted({r["seed"] for r in valid})
+    # The traversal and the seedings are independent chains of small jobs;
+    # submitted from their own driver threads, the scheduler overlaps them.
+    with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_CHAINS, 1 + len(seeds))) as pool:
+        traversal = pool.submit(cl.kcenter, pts, max_k1) if max_k1 > 0 else None
+        pending = {seed: pool.submit(cl.kmeans_pp, pts,
+                                     max(r["k"] for r in valid if r["seed"] == seed),
+                                     seed, track=True)
+                   for seed in seeds}
+        summary = traversal.result().centers if traversal is not None else []
+        seeded = {seed: f.result() for seed, f in pending.items()}
     out = []
     for r in runs:
         k, k1 = r["k"], r["k1"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,10 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+_plans_lock = threading.Lock()
+_plans_users: dict[int, list] = {}    # id(session) -> [users, settings to restore]
+
+
 @contextmanager
 def fixed_plans(spark, partitions: int):
     """Plan each round statically, with ``partitions`` shuffle partitions.
@@ -52,16 +57,28 @@ def fixed_plans(spark, partitions: int):
     their own partitioning (for PageRank: edges, vertices and ranks hashed the
     same way, so joins between them move nothing). Adaptive re-planning would
     only undo that, and re-planning the nested cached plans of every round costs
-    more than the round itself on small data. The session's settings are
-    restored afterwards.
+    more than the round itself on small data.
+
+    The settings belong to the session, which driver threads share: iterative
+    jobs running side by side (or nested) count themselves in, and the settings
+    from before the first of them are restored when the last one leaves.
     """
     keys = {"spark.sql.adaptive.enabled": "false",
             "spark.sql.shuffle.partitions": str(partitions)}
-    before = {k: spark.conf.get(k) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
+    sid = id(spark)
+    with _plans_lock:
+        users = _plans_users.get(sid)
+        if users is None:
+            users = _plans_users[sid] = [0, {k: spark.conf.get(k) for k in keys}]
+        users[0] += 1
+        for k, v in keys.items():
+            spark.conf.set(k, v)
     try:
         yield
     finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
+        with _plans_lock:
+            users[0] -= 1
+            if users[0] == 0:
+                del _plans_users[sid]
+                for k, v in users[1].items():
+                    spark.conf.set(k, v)
