@@ -115,7 +115,8 @@ def action_log_stream_replay(spark: SparkSession, source: str, page_file: DataFr
 
     * the batch's commands are stored under ``commands/b=<id>``;
     * the frontier is the first missing position minus one, found with an anti
-      join of ``seq + 1`` against the stored positions;
+      join of ``seq + 1`` against the stored positions past the previous
+      frontier;
     * commands between the previous and the new frontier are answered, using
       every stored add up to the frontier for visibility, and written under
       ``answers/b=<id>``; the frontier goes to ``progress/b=<id>``.
@@ -163,14 +164,15 @@ def action_log_stream_replay(spark: SparkSession, source: str, page_file: DataFr
                           F.lit(None).cast("string").alias("page"), F.lit("").alias("raw")))
         parsed.unionByName(blanks).write.mode("overwrite").parquet(f"{out}/commands/b={batch_id}")
         cmds = stored_commands(batch_id)
-        seqs = cmds.select("seq")
-        gaps = (seqs.select((F.col("seq") + 1).alias("seq")).join(seqs, "seq", "left_anti")
-                .union(spark.range(1, 2).select(F.col("id").alias("seq")).join(seqs, "seq", "left_anti")
-                       .select((F.col("seq")).alias("seq"))))
-        first_gap = gaps.agg(F.min("seq")).collect()[0][0]
-        hi = int(first_gap) - 1 if first_gap is not None else 0
         lo = frontier_before(batch_id)
-        hi = max(hi, lo)
+        # Only positions past the previous frontier can move it, so each batch
+        # reads those alone (stored files below it are skipped by their seq
+        # statistics) instead of the whole log so far.
+        seqs = cmds.filter(F.col("seq") > lo).select("seq")
+        after = (seqs.select((F.col("seq") + 1).alias("seq"))
+                 .union(spark.range(lo + 1, lo + 2).select(F.col("id").alias("seq"))))
+        first_gap = after.join(seqs, "seq", "left_anti").agg(F.min("seq")).collect()[0][0]
+        hi = max(int(first_gap) - 1, lo)
         answer(cmds, lo, hi).write.mode("overwrite").parquet(f"{out}/answers/b={batch_id}")
         spark.createDataFrame([(hi,)], "frontier bigint").write.mode("overwrite").parquet(
             f"{out}/progress/b={batch_id}")
