@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.text import normalize_term, PLURALS
 
+# Hash buckets of doc_id that each cut a term's pages to their own top k first.
+TOP_K_BUCKETS = 64
+
 
 def _asked(post: DataFrame, asked_terms: DataFrame) -> DataFrame:
     """Postings restricted to the distinct asked terms."""
@@ -153,8 +156,17 @@ def tfidf_top_pages(words: DataFrame, post: DataFrame, n_docs: DataFrame, k: int
     asked = words.select("word").distinct().select(
         "word", normalize_term("word", plurals).alias("term"))
     scores = tfidf(_asked(post, asked), n_docs)
-    w = Window.partitionBy("term").orderBy(F.desc("score"), "doc_id")
-    top = (scores.withColumn("rank", F.row_number().over(w))
+    order = [F.desc("score"), F.asc("doc_id")]
+    # A common term holds most pages. Its pages are first cut to the k best of
+    # each doc_id bucket, so the final ranking per term sees at most
+    # TOP_K_BUCKETS * k rows, whatever the term's size.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(TOP_K_BUCKETS))
+    # Hashed by (term, bucket) explicitly: rows hashed by term alone would also
+    # satisfy the first window and keep the whole term in one task.
+    partial = (scores.withColumn("_b", bucket).repartition("term", "_b")
+               .withColumn("_r", F.row_number().over(Window.partitionBy("term", "_b").orderBy(*order)))
+               .filter(F.col("_r") <= k))
+    top = (partial.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(*order)))
            .filter(F.col("rank") <= k))
     return (asked.join(top, "term")
             .select("word", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))

@@ -164,3 +164,23 @@ def test_merge_replaces_pages_and_batches_compose(spark, docs):
     both = b1.unionByName(b2)
     p_once, _ = ti.merge_pages(post0, stats0, both)
     assert sorted(map(tuple, p_once.collect())) == sorted(map(tuple, p2.collect()))
+
+
+def test_tfidf_top_pages_of_a_term_in_most_pages(spark):
+    # Made-up pages: "hot" is in 300 of 310 pages with a few distinct lengths,
+    # so many pages tie on score and the bucketed cut must keep the exact top k.
+    rows = [(f"p{i:03d}", "hot " + "x " * (i % 7)) for i in range(300)]
+    rows += [(f"q{i:03d}", "cold words only") for i in range(10)]
+    pages = spark.createDataFrame(rows, "doc_id string, text string")
+    post = ti.postings(ti.term_occurrences(pages, with_total=True))
+    n_docs = pages.agg(F.count("*").alias("n_docs"))
+    words = spark.createDataFrame([("HOT",), ("cold",), ("absent",)], "word string")
+    got = [(r.word, r.rank, r.doc_id) for r in
+           se.tfidf_top_pages(words, post, n_docs, 5).orderBy("word", "rank").collect()]
+    idf_hot = math.log(310 / 300)
+    hot = sorted(((1 / (1 + i % 7)) * idf_hot, d) for i, (d, _) in enumerate(rows[:300]))
+    hot = sorted(hot, key=lambda t: (-t[0], t[1]))[:5]
+    cold = sorted((d for d, _ in rows[300:]))[:5]
+    want = [("HOT", i + 1, d) for i, (_, d) in enumerate(hot)]
+    want = [("cold", i + 1, d) for i, d in enumerate(cold)] + want
+    assert sorted(got) == sorted(want)
