@@ -180,25 +180,31 @@ def compare_runs(pts: DataFrame, runs: list, centers_out: list | None = None) ->
                    for seed in seeds}
         summary = traversal.result().centers if traversal is not None else []
         seeded = {seed: f.result() for seed, f in pending.items()}
-    out = []
+    # Coreset centers of every run first, then all of them scored in one pass.
+    plans = []
     for r in runs:
+        k, k1 = r["k"], r["k1"]
+        if k >= k1 or n == 0 or k <= 0:
+            plans.append((r, [], []))
+            continue
+        chosen, _ = cl.coreset_seeding(pts, k, k1, r["seed"], summary=summary[:k1])
+        plans.append((r, seeded[r["seed"]].centers[:k], [c for _, _, c in chosen]))
+    scored = [p for p in plans if p[2]]
+    coreset_obj = dict(zip((p[0]["run_id"] for p in scored),
+                           cl.objective_values(pts, [p[2] for p in scored])))
+    out = []
+    for r, direct, coreset in plans:
         k, k1 = r["k"], r["k1"]
         if k >= k1:
             out.append((r["run_id"], n, dim, k, k1, None, None, "k must be smaller than k1"))
             continue
         if n == 0:
             obj_d = obj_c = 0.0
-            direct, coreset = [], []
         elif k <= 0:
             obj_d = obj_c = float("inf")
-            direct, coreset = [], []
         else:
-            s = seeded[r["seed"]]
-            direct = s.centers[:k]
-            obj_d = s.objective[k - 1]
-            chosen, _ = cl.coreset_seeding(pts, k, k1, r["seed"], summary=summary[:k1])
-            coreset = [c for _, _, c in chosen]
-            obj_c = cl.objective_value(pts, coreset)
+            obj_d = seeded[r["seed"]].objective[k - 1]
+            obj_c = coreset_obj[r["run_id"]]
         if centers_out is not None:
             centers_out.extend((r["run_id"], "direct", i + 1, c.point_id)
                                for i, c in enumerate(direct))

@@ -134,12 +134,17 @@ def test_weighted_draws_with_deep_search(small_points):
 
 def test_compare_seedings_rows(spark, small_points):
     runs = [{"run_id": 1, "k": 3, "k1": 8, "seed": 42}, {"run_id": 2, "k": 5, "k1": 5, "seed": 42},
-            {"run_id": 3, "k": 0, "k1": 4, "seed": 42}]
+            {"run_id": 3, "k": 0, "k1": 4, "seed": 42}, {"run_id": 4, "k": 4, "k1": 6, "seed": 7}]
     rows = {r[0]: r for r in cp.compare_runs(small_points, runs)}
     assert rows[2][5] is None and rows[2][7] == "k must be smaller than k1"
     assert rows[3][5] == math.inf and rows[3][6] == math.inf
-    direct = cl.kmeans_pp(small_points, 3, 42).centers
-    assert math.isclose(rows[1][5], cl.objective_value(small_points, direct), rel_tol=1e-9)
+    for run_id, k, k1, seed in ((1, 3, 8, 42), (4, 4, 6, 7)):
+        direct = cl.kmeans_pp(small_points, k, seed).centers
+        assert math.isclose(rows[run_id][5], cl.objective_value(small_points, direct), rel_tol=1e-9)
+        chosen, _ = cl.coreset_seeding(small_points, k, k1, seed)
+        coreset = [c for _, _, c in chosen]
+        assert math.isclose(rows[run_id][6], cl.objective_value(small_points, coreset), rel_tol=1e-9)
+        assert rows[run_id][7] is None
 
 
 def test_point_line_classes(spark):
@@ -155,3 +160,12 @@ def test_point_line_classes(spark):
     assert got[10][1][0] == 0.5 and got[10][1][-1] == -25.0
     assert got[4][0] == got[5][0] == "blank"
     assert all(got[i][0] == "bad" for i in (3, 6, 7, 8, 9, 11))
+
+
+def test_objective_values_in_one_pass_match_each_set(small_points):
+    centers = cl.kcenter(small_points, 6).centers
+    sets = [centers[:1], [], centers[:2], centers[:6]]
+    got = cl.objective_values(small_points, sets)
+    want = [cl.objective_value(small_points, s) for s in sets]
+    assert got[1] == float("inf")
+    assert all(math.isclose(a, b, rel_tol=1e-12) or a == b for a, b in zip(got, want))
