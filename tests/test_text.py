@@ -139,6 +139,16 @@ def test_replay_answers_against_pages_added_before(spark, docs, post):
                      "word_absent": 1, "positions": 1, "unknown": 2}
 
 
+def test_replay_with_hot_words_split_over_buckets(spark, data_root):
+    from ferrule.plans import search as sp
+    tables = f"{data_root}/sf0.01"
+    acts, post, ids = sp.actions(spark, tables), sp.flat_postings(spark, tables), sp.doc_ids(spark, tables)
+    one_bucket = rp.replay_actions(acts, post, ids, queries_per_bucket=1 << 30)
+    # Three queries per bucket: every repeated word is spread over several buckets.
+    many = rp.replay_actions(acts, post, ids, queries_per_bucket=3)
+    assert sorted(many.collect()) == sorted(one_bucket.collect())
+
+
 def test_page_visibility_counts_repeated_adds(spark, docs):
     acts = parse_actions(spark.createDataFrame(LOG, "seq long, line string"))
     got = {r.page: (r.has_file, r.n_adds, r.first_add_seq)
