@@ -55,9 +55,15 @@ def strip_ws(col: Column | str) -> Column:
 
 
 def ws_fields(col: Column | str) -> Column:
-    """Split on runs of whitespace, dropping empty fields; an array of strings."""
-    return F.regexp_extract_all(F.col(col) if isinstance(col, str) else col,
-                                F.lit("(" + FIELD_PATTERN + ")"), 1)
+    """The whitespace-separated fields of a stripped value (``strip_ws``); an
+    empty value has none.
+
+    On a stripped value, splitting on whitespace runs gives exactly the runs of
+    non-whitespace (``FIELD_PATTERN``), at about half the cost of extracting them.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c == "", F.array().cast("array<string>")).otherwise(
+        F.split(c, "[" + WHITESPACE_CLASS + "]+"))
 
 
 def tokens(col: Column | str) -> Column:
