@@ -67,10 +67,15 @@ def ws_fields(col: Column | str) -> Column:
 
 
 def tokens(col: Column | str) -> Column:
-    """The tokens of a text in text order, original case kept; NULL text gives []."""
+    """The tokens of a text in text order, original case kept; NULL text gives [].
+
+    These are the runs matching ``TOKEN_PATTERN``, computed by splitting on runs
+    of whitespace and separators and dropping the empty strings left at the ends:
+    the same array at well under half the cost of extracting the runs.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract_all(F.coalesce(c, F.lit("")),
-                                F.lit("(" + TOKEN_PATTERN + ")"), 1)
+    parts = F.split(F.coalesce(c, F.lit("")), "[" + WHITESPACE_CLASS + _SEPARATOR_CLASS + "]+")
+    return F.array_remove(parts, "")
 
 
 def normalize_term(col: Column | str, plurals: dict[str, str] | None = None) -> Column:
