@@ -32,7 +32,7 @@ from ferrule.llm.words import utf8
 #: The end of a text; no word is empty.
 END = b""
 CLASSES = 125
-KNOWN = 200_000
+KNOWN = 50_000
 #: Longer words are looked up by join, which bounds what workers hold.
 LONGEST_KNOWN = 64
 DIMENSIONS = 24
@@ -152,7 +152,7 @@ def _score(model):
         weight = np.append(np.log10(np.array(counts, dtype=np.float64) + 1), 0.0)
         table, row = table.ravel(), TaskContext.get().partitionId() << 33
         for batch in batches:
-            out = []
+            out, rare_words, rare_times, ends = [], [], [], [0]
             for doc_id, kept_out, text in zip(batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist(),
                                               batch.column("text")):
                 tokens = (text.as_py() or b"").lower().split() + [END]
@@ -161,10 +161,16 @@ def _score(model):
                 rare = Counter([tokens[i] for i in np.flatnonzero(at == unknown)])
                 out.append((row, doc_id, kept_out, len(tokens), len(tokens) - rare.total(), float(weight[at].sum()),
                             int((ids == other).sum()), float(table[_in_a_row(ids, other + 1)].sum(dtype=np.float64)),
-                            float(weight[at[ids == other]].sum()), [{"word": w, "n": n} for w, n in rare.items()]))
+                            float(weight[at[ids == other]].sum())))
+                rare_words += rare.keys()
+                rare_times += rare.values()
+                ends.append(len(rare_words))
                 row += 1
-            columns = zip(*out) if out else [()] * len(schema)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            columns = zip(*out) if out else [()] * (len(schema) - 1)
+            counted = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int64())],
+                                                 names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, f.type) for c, f in zip(columns, schema)],
+                                              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), counted)], schema=schema)
     return run
 
 
