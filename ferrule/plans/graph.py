@@ -29,11 +29,6 @@ def dedup_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.distinct_edges(raw_edges(spark, tables_dir))
 
 
-def load_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Integer directed edges of the kept lines (repeats and self-loops kept)."""
-    return raw_edges(spark, tables_dir)
-
-
 def distinct_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct directed (src, dst) pairs, self-loops kept."""
     return dedup_edges(spark, tables_dir)
@@ -119,8 +114,8 @@ def top_bottom_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edge_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge lines read as a stream, keeping the set of distinct edges."""
-    from ferrule.streaming.jobs import edge_stream_dedup as job
-    return job(spark, tables_dir, "edge_text.parquet")
+    from ferrule.streaming import jobs
+    return jobs.edge_stream_dedup(spark, *jobs.table_source(spark, tables_dir, "edge_text"))
 
 
 def edge_list_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def replay_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many messages of each kind the replay emits."""
     replayed = rp.replay_with_kinds(actions(spark, tables_dir), flat_postings(spark, tables_dir),
-                                    doc_ids(spark, tables_dir))
+                                    doc_ids(spark, tables_dir), list_pages=False)
     return rp.message_counts(replayed)
 
 
@@ -182,11 +182,12 @@ def load_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def action_log_stream_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The command log read as a stream, answered against the static pages."""
-    from ferrule.streaming.jobs import action_log_stream_replay as job
-    return job(spark, tables_dir, table(spark, tables_dir, "page_file"), "action_log.parquet")
+    from ferrule.streaming import jobs
+    folder, pattern = jobs.table_source(spark, tables_dir, "action_log")
+    return jobs.action_log_stream_replay(spark, folder, table(spark, tables_dir, "page_file"), pattern)
 
 
 def page_stream_indexing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page files read as a stream, keeping a stored index current."""
-    from ferrule.streaming.jobs import page_stream_indexing as job
-    return job(spark, tables_dir, "page_file.parquet")
+    from ferrule.streaming import jobs
+    return jobs.page_stream_indexing(spark, *jobs.table_source(spark, tables_dir, "page_file"))

@@ -34,6 +34,13 @@ def _run(query, timeout_s: float | None = None):
         raise query.exception()
 
 
+def table_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file name pattern of a stored table, be it one file or a folder of part files."""
+    if children(spark, f"{tables_dir}/{name}.parquet") == [f"{name}.parquet"]:
+        return tables_dir, f"{name}.parquet"
+    return f"{tables_dir}/{name}.parquet", "*.parquet"
+
+
 def _reader(spark: SparkSession, schema: str, folder: str, pattern: str,
             files_per_batch: int | None):
     """Stream the Parquet files of ``folder`` whose names match ``pattern``; new
@@ -121,9 +128,10 @@ def action_log_stream_replay(spark: SparkSession, source: str, page_file: DataFr
       every stored add up to the frontier for visibility, and written under
       ``answers/b=<id>``; the frontier goes to ``progress/b=<id>``.
 
-    The returned table adds provisional answers for commands beyond the frontier
-    (positions not yet arrived), computed from everything stored but not
-    written. The page index is built once before the stream starts.
+    A position may never arrive. So when the input is used up, commands beyond the
+    frontier are answered from what is there, under ``answers_past_gap``. The next run
+    replaces that folder, so each command has one answer in the two together. The page
+    index is built once before the stream starts.
     """
     out = (out_dir or work_dir(spark, "action_log_stream_replay")).rstrip("/")
     docs = ti.spread(pages_from_table(page_file))
@@ -185,8 +193,6 @@ def action_log_stream_replay(spark: SparkSession, source: str, page_file: DataFr
     if not paths:
         return spark.createDataFrame([], "seq bigint, message string")
     emitted = spark.read.parquet(*paths).select("seq", "message")
-    # Commands past the frontier wait for the missing positions. They are
-    # answered here from what has arrived, but never written, so a later run
-    # that receives the missing rows emits them exactly once.
     pending = answer(stored_commands(), frontier_before(1 << 62), None)
-    return emitted.unionByName(pending.select("seq", "message"))
+    pending.select("seq", "message").write.mode("overwrite").parquet(f"{out}/answers_past_gap")
+    return emitted.unionByName(spark.read.schema(emitted.schema).parquet(f"{out}/answers_past_gap"))

@@ -75,3 +75,28 @@ def test_page_stream_replaces_resent_pages(spark, data_root, tmp_path):
 
 def _rows_plain(rows):
     return sorted((r.term, r.doc_id, tuple(r.positions)) for r in rows)
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    for name in ("action_log", "page_file", "edge_text"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job, cols in ((gp.edge_stream_dedup, ["src", "dst"]), (sp.page_stream_indexing, ["term", "doc_id", "positions"]),
+                      (sp.action_log_stream_replay, ["seq", "message"])):
+        whole, parts = job(spark, f"{data_root}/sf0.001"), job(spark, str(tmp_path))
+        assert parts.count() > 0 and _rows(parts, cols) == _rows(whole, cols)
+
+
+def test_answers_past_a_missing_position_are_stored_once(spark, data_root, tmp_path):
+    tables, src, out = f"{data_root}/sf0.001", tmp_path / "in", str(tmp_path / "out")
+    src.mkdir()
+    log = pq.read_table(f"{tables}/action_log.parquet")
+    seqs = log.column("seq").to_pylist()
+    gap = sorted(seqs)[3]
+    pq.write_table(log.take([i for i, s in enumerate(seqs) if s != gap]), src / "log.parquet")
+    page_file = spark.read.parquet(f"{tables}/page_file.parquet")
+    want = sorted(r.seq for r in sp.replay_actions(spark, tables).collect() if r.seq != gap)
+    for _ in range(2):                                            # the second run is a restart
+        jobs.action_log_stream_replay(spark, str(src), page_file, out_dir=out)
+        stored = spark.read.parquet(*[str(p) for p in (tmp_path / "out/answers").glob("b=*")]).select("seq").union(
+            spark.read.parquet(f"{out}/answers_past_gap").select("seq"))
+        assert sorted(r.seq for r in stored.collect()) == want
