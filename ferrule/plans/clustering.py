@@ -48,11 +48,6 @@ def centers_frame(spark: SparkSession, centers) -> DataFrame:
     return spark.createDataFrame(rows, "center_rank int, point_id bigint")
 
 
-def load_point_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated points; the label field stays as the last coordinate."""
-    return points(spark, tables_dir)
-
-
 def point_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of the point file: lines, blank, bad, points, dimension, distinct."""
     return point_file_summary(parse_points(table(spark, tables_dir, "vector_text")).classified)

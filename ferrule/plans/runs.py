@@ -17,6 +17,7 @@ from ferrule.operators import graph as g
 from ferrule.operators import replay as rp
 from ferrule.operators import text_index as ti
 from ferrule.plans import clustering as cp
+from ferrule.plans import graph as gp
 from ferrule.plans import search as sp
 from ferrule.plans.store import children, committed, write_once
 from ferrule.plans.tables import table
@@ -194,8 +195,28 @@ def pagerank_run(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return ranks
 
 
+def load_edge_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the parsed ``edges (line_no, src, dst)``, repeats and self-loops kept, the
+    ``quarantine`` of lines with bad ids, and ``line_counts`` by status; return the edges."""
+    out = _out(spark, "load_edge_list", out_dir)
+    parsed = parse_edges(gp.edge_lines(spark, tables_dir))
+    write_once(parsed.quarantine, f"{out}/quarantine")
+    write_once(edge_line_counts(parsed.classified), f"{out}/line_counts")
+    return write_once(parsed.edges, f"{out}/edges")
+
+
 # ------------------------------------------------------------------ clustering
 
+def load_point_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the valid ``points``, the ``quarantine`` of bad lines with a reason, and
+    ``line_counts`` by status, blank lines included; return the points."""
+    out = _out(spark, "load_point_file", out_dir)
+    parsed = parse_points(ti.spread(table(spark, tables_dir, "vector_text")))
+    write_once(parsed.quarantine, f"{out}/quarantine")
+    write_once(parsed.classified.groupBy("status").agg(F.count("*").alias("n")), f"{out}/line_counts")
+    return write_once(parsed.points, f"{out}/points")
+
+
 def clustering_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score direct and coreset seeding for every run of ``seeding_run``.
 
@@ -205,10 +226,7 @@ def clustering_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = _out(spark, "clustering_run", out_dir)
     if committed(spark, f"{out}/results"):
         return spark.read.parquet(f"{out}/results")
-    parsed = parse_points(ti.spread(table(spark, tables_dir, "vector_text")))
-    write_once(parsed.quarantine, f"{out}/quarantine")
-    write_once(parsed.classified.groupBy("status").agg(F.count("*").alias("n")), f"{out}/line_counts")
-    pts = write_once(parsed.points, f"{out}/points").persist()
+    pts = load_point_file(spark, tables_dir, out).persist()
     runs = table(spark, tables_dir, "seeding_run").orderBy("run_id").collect()
     centers = []
     rows = cp.compare_runs(pts, runs, centers_out=centers)

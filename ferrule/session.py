@@ -40,11 +40,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def default_partitions(spark: SparkSession) -> int:
-    """Partition count for tables a job lays out itself."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 _plans_lock = threading.Lock()
 _plans_users: dict[int, list] = {}    # id(session) -> [users, settings to restore]
 

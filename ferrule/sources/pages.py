@@ -23,20 +23,24 @@ def read_page_folder(spark: SparkSession, path: str) -> DataFrame:
 
     File readers skip zero-length files, but an empty file is a page with no
     words, so those are added back from the folder listing (names only, the
-    same listing the reader makes). Folder readers hide names starting with
-    ``_`` or ``.``; such pages must come through ``pages_from_table``.
+    same listing the reader makes). Spark's readers hide names starting with ``_`` or
+    ``.``; rather than lose such pages, this raises an error. They can be read through
+    ``pages_from_table``.
     """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listed = [(str(st.getPath().getName()), st.getLen()) for st in fs.listStatus(root) if st.isFile()]
+    hidden = [name for name, _ in listed if name.startswith(("_", "."))
+              and not (name.startswith(".") and name.endswith(".crc"))]
+    if hidden:
+        raise ValueError(f"page names that file readers hide: {', '.join(sorted(hidden)[:5])}")
     files = spark.read.format("binaryFile").load(path)
     name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
     read = files.select(
-        F.url_decode(name).alias("doc_id"),
+        name.alias("doc_id"),
         F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("text"))
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    empty = [(str(st.getPath().getName()), "") for st in fs.listStatus(root)
-             if st.isFile() and st.getLen() == 0
-             and not str(st.getPath().getName()).startswith(("_", "."))]
+    empty = [(name, "") for name, size in listed if size == 0]
     if not empty:
         return read
     return read.unionByName(spark.createDataFrame(empty, "doc_id string, text string"))

@@ -3,7 +3,7 @@ the regular small scale and a copy with shuffled, repeated and empty rows."""
 
 import pytest
 
-from ferrule.plans import clustering, clustering_sql, graph, graph_sql, search, search_sql
+from ferrule.plans import clustering, clustering_sql, graph, graph_sql, runs, search, search_sql
 from tests.frames import assert_same_rows, duck
 
 CASES = {
@@ -31,7 +31,7 @@ CASES = {
     "tfidf": (search.tfidf, search_sql.TFIDF_SQL),
     "tfidf_top_pages": (search.tfidf_top_pages, search_sql.TFIDF_TOP_PAGES_SQL),
     "load_action_log": (search.load_action_log, search_sql.LOAD_ACTION_LOG_SQL),
-    "load_edge_list": (graph.load_edge_list, graph_sql.LOAD_EDGE_LIST_SQL),
+    "load_edge_list": (runs.load_edge_list, graph_sql.LOAD_EDGE_LIST_SQL),
     "distinct_edges": (graph.distinct_edges, graph_sql.DISTINCT_EDGES_SQL),
     "graph_vertices": (graph.graph_vertices, graph_sql.GRAPH_VERTICES_SQL),
     "adjacency": (graph.adjacency, graph_sql.ADJACENCY_SQL),
@@ -44,7 +44,7 @@ CASES = {
     "pagerank_snapshots": (graph.pagerank_snapshots, graph_sql.PAGERANK_SNAPSHOTS_SQL),
     "pagerank_trace": (graph.pagerank_trace, graph_sql.PAGERANK_TRACE_SQL),
     "top_bottom_nodes": (graph.top_bottom_nodes, graph_sql.TOP_BOTTOM_NODES_SQL),
-    "load_point_file": (clustering.load_point_file, clustering_sql.LOAD_POINT_FILE_SQL),
+    "load_point_file": (runs.load_point_file, clustering_sql.LOAD_POINT_FILE_SQL),
     "point_set_summary": (clustering.point_set_summary, clustering_sql.POINT_SET_SUMMARY_SQL),
     "center_distances": (clustering.center_distances, clustering_sql.CENTER_DISTANCES_SQL),
     "nearest_center": (clustering.nearest_center, clustering_sql.NEAREST_CENTER_SQL),
