@@ -41,15 +41,6 @@ def sq_dist(features: Column | str, center: Sequence[float]) -> Column:
     return acc
 
 
-def sq_dist_local(a: Sequence[float], b: Sequence[float]) -> float:
-    """The same sum in plain Python, for centers already held by the driver."""
-    acc = 0.0
-    for x, y in zip(a, b):
-        d = x - y
-        acc = acc + d * d
-    return acc
-
-
 def nearest(features: Column | str, centers: Sequence[Sequence[float]]) -> Column:
     """``struct<d double, rank int>`` of the closest center (ranks from 1); ties go
     to the lower rank because structs compare field by field."""

@@ -58,36 +58,20 @@ def test_coreset_seeding(pts):
         cl.coreset_seeding(pts, 4, 4, 42)
 
 
-def _direct_kmeans_pp(x, k, seed):
-    """The seeding rule computed directly, in point order, with one running sum."""
-    n = len(x)
-    rng = random.Random(seed)
-    chosen = [rng.randint(0, n - 1)]
-
-    def d2(c):
-        acc = np.zeros(n)
-        for j in range(x.shape[1]):
-            d = x[:, j] - c[j]
-            acc = acc + d * d
-        return acc
-
-    m = d2(x[chosen[0]])
-    while len(chosen) < k:
-        total = 0.0
-        for v in m:
-            total += v
-        if total <= 0:
-            idx = rng.randint(0, n - 1)
+def _drawn_points(x, k, seed):
+    """Ordinals and final distances by the rule itself: a draw picks the first point whose
+    share of the summed distances covers it."""
+    draws, picks = random.Random(seed), []
+    near = np.full(len(x), np.inf)
+    for _ in range(k):
+        shares = np.cumsum(near)
+        if np.isinf(near[0]) or shares[-1] == 0:
+            picks.append(draws.randint(0, len(x) - 1))
         else:
-            r, cum, idx = rng.random() * total, 0.0, n - 1
-            for i, v in enumerate(m):
-                cum += v
-                if cum >= r:
-                    idx = i
-                    break
-        chosen.append(idx)
-        m = np.minimum(m, d2(x[idx]))
-    return chosen, m
+            covered = np.flatnonzero(shares >= draws.random() * shares[-1])
+            picks.append(int(covered[0]) if len(covered) else len(x) - 1)
+        near = np.minimum(near, np.square(x - x[picks[-1]]).cumsum(axis=1)[:, -1])
+    return picks, near
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +84,7 @@ def test_kmeans_pp_matches_direct_computation(small_points):
     x = np.array([r.features for r in rows])
     pid = [r.point_id for r in rows]
     for seed, k in ((42, 10), (7, 6)):
-        want, m = _direct_kmeans_pp(x, k, seed)
+        want, m = _drawn_points(x, k, seed)
         small_locator = cl.RangeLocator(fanout=4, leaf=8)
         for loc in (None, small_locator):
             got = cl.kmeans_pp(small_points, k, seed, locator=loc)
