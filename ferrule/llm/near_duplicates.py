@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ferrule.llm.components import components
 from ferrule.llm.stored import stored
+from ferrule.llm.url_filter import split_by_filter
 from ferrule.llm.words import WordHashes, mix, shingle_set, utf8
 
 PERCENT = 80
@@ -171,7 +172,8 @@ def near_duplicates(documents: DataFrame, width: int = 5) -> DataFrame:
 
     groups = components(_weak_links(texts))
     members = stored(groups.join(texts.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node"), "groups")
-    bodies = documents.select(F.col("doc_id").alias("node"), utf8("text").alias("text"))
+    bodies, _ = split_by_filter(documents.select(F.col("doc_id").alias("node"), utf8("text").alias("text")),
+                                "node", members, "node")
     links = (stored(_blocks(members), "blocks").join(bodies, "node")
              .groupBy("component", "left", "right").applyInArrow(_block_links(width), "a bigint, b bigint"))
     reached = stored(components(links), "components")
@@ -191,7 +193,8 @@ def one_of_each(documents: DataFrame, width: int = 5) -> DataFrame:
     """
     verdicts = stored(near_duplicates(documents, width).where("doc_id is not null").groupBy("doc_id")
                       .agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "duplicate-verdicts")
-    left = documents.join(verdicts.where("not kept"), "doc_id", "left_anti").select(documents.columns)
-    repeated = verdicts.where("kept and n > 1")
-    return (left.join(repeated, "doc_id", "left_anti").select(documents.columns)
-            .union(left.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"])))
+    # Most documents are alone in their group; only the others are moved.
+    marked = verdicts.where("not kept or n > 1")
+    others, alone = split_by_filter(documents, "doc_id", marked, "doc_id")
+    left = others.join(verdicts.where("not kept").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    return alone.union(left.dropDuplicates(["doc_id"]))

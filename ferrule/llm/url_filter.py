@@ -66,15 +66,20 @@ def bloom_filter(keys: DataFrame, column: str, blocks: int) -> DataFrame:
             .agg(*[F.bit_or(bits).alias(lane) for bits, lane in zip(_lanes(F.col(column)), _LANES)]))
 
 
-def possible_hits(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``column`` may be among ``keys``: all that are, few that aren't."""
+def split_by_filter(rows: DataFrame, column: str, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` may be among ``keys``, and those where it surely isn't.
+
+    The first part holds all true hits and few others, so that only it has to be joined
+    with the keys. Nulls are in the second.
+    """
     blocks = max(1, keys.count() * BITS_PER_KEY // 256)
     filter_ = bloom_filter(keys, key, blocks)
     if blocks * 40 <= BROADCAST_BYTES:
         filter_ = F.broadcast(filter_)
-    all_set = reduce(lambda a, b: a & b, [F.col(lane).bitwiseAND(bits) == bits
-                                          for bits, lane in zip(_lanes(F.col(column)), _LANES)])
-    return rows.join(filter_, (_block(F.col(column), blocks) == F.col("block")) & all_set, "left_semi")
+    may_hit = reduce(lambda a, b: a & b, [F.col(lane).bitwiseAND(bits) == bits
+                                          for bits, lane in zip(_lanes(F.col(column)), _LANES)],
+                     F.col(column).isNotNull() & (_block(F.col(column), blocks) == F.col("block")))
+    return rows.join(filter_, may_hit, "left_semi"), rows.join(filter_, may_hit, "left_anti")
 
 
 def matching_rule(host_: str, path_: str, rules: list[tuple[str, str, str]]) -> Column:
@@ -103,7 +108,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], listed: Dat
         "page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
         canonical(F.col("url")).alias("page_url")).withColumn("fits", matching_rule("host", "path", rules))
     open_urls = judged.where("fits is null and page_url <> ''").select("page_url").distinct()
-    hits = (possible_hits(open_urls, "page_url", known, "listed_url")
+    hits = (split_by_filter(open_urls, "page_url", known, "listed_url")[0]
             .join(known, F.col("page_url") == F.col("listed_url"), "left_semi")
             .select(F.col("page_url").alias("hit")))
     return (judged.join(hits, F.col("fits").isNull() & (F.col("page_url") == F.col("hit")), "left")

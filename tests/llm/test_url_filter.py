@@ -30,5 +30,7 @@ def test_verdicts(spark):
 def test_filter_passes_all_listed_urls_and_few_others(spark):
     listed = spark.range(20_000).selectExpr("concat('a.com/', id) as listed")
     rows = spark.range(40_000).selectExpr("id", "concat('a.com/', id) as url")
-    passed = {r.id for r in uf.possible_hits(rows, "url", listed, "listed").collect()}
+    rows = rows.union(spark.createDataFrame([(-1, None)], "id bigint, url string"))
+    passed, cleared = ({r.id for r in part.collect()} for part in uf.split_by_filter(rows, "url", listed, "listed"))
     assert set(range(20_000)) <= passed and len(passed) < 20_200
+    assert passed | cleared == set(range(-1, 40_000)) and not passed & cleared and -1 in cleared
