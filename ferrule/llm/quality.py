@@ -84,7 +84,8 @@ def text_stats(column: str) -> Column:
         columns = zip(*rows) if rows else [[] for _ in names]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    return stats(utf8(column))
+    # Otherwise filters on the result would be moved ahead and measure each text again.
+    return stats.asNondeterministic()(utf8(column))
 
 
 def base_failed(stats: str) -> Column:
