@@ -21,8 +21,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferrule.operators.hot_keys import bucketed_join, MOST_HOT_KEYS
 from ferrule.session import ensure_checkpoint_dir, fixed_plans
 
+# Out-edges of one source handled in one task, at most.
+EDGES_PER_BUCKET = 1 << 20
+
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst)``: repeated directed edges collapsed; self-loops kept."""
@@ -88,12 +92,13 @@ def _node_count(dedup: DataFrame) -> DataFrame:
     return graph_vertices(dedup).agg(F.count("*").alias("n"))
 
 
-def rank_contributions(dedup: DataFrame, beta: float = 0.8) -> DataFrame:
+def rank_contributions(dedup: DataFrame, beta: float = 0.8,
+                       edges_per_bucket: int = EDGES_PER_BUCKET) -> DataFrame:
     """``(node, contrib)``: one propagation step from uniform ranks ``1/n``."""
     deg = out_degrees(dedup).withColumnRenamed("node", "src")
     n = _node_count(dedup)
     share = F.lit(beta) * (F.lit(1.0) / F.col("n")) / F.col("out_degree")
-    return (dedup.join(deg, "src").crossJoin(F.broadcast(n))
+    return (bucketed_join(dedup, deg, "src", "dst", edges_per_bucket).crossJoin(F.broadcast(n))
             .groupBy(F.col("dst").alias("node")).agg(F.sum(share).alias("contrib")))
 
 
@@ -153,7 +158,7 @@ class PageRank:
     """
 
     def __init__(self, dedup: DataFrame, beta: float = 0.8, partitions: int | None = None,
-                 edges_per_bucket: int = 1 << 20, edges_per_partition: int = 1 << 22,
+                 edges_per_bucket: int = EDGES_PER_BUCKET, edges_per_partition: int = 1 << 22,
                  checkpoint_every: int = 5,
                  storage: StorageLevel = StorageLevel.MEMORY_AND_DISK):
         self.spark = dedup.sparkSession
@@ -164,33 +169,32 @@ class PageRank:
         # Degrees and the edge layout both read the distinct edges; keep them
         # while the two tables are built.
         dedup = dedup.persist(storage)
-        buckets = F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(edges_per_bucket))).cast("int")
-        deg = (vertex_degrees(dedup).select("node", "out_degree", buckets.alias("nb"))
-               .persist(storage))
-        row = deg.agg(F.count("*").alias("n"), F.max("nb").alias("nb"),
+        deg = vertex_degrees(dedup).select("node", "out_degree").persist(storage)
+        row = deg.agg(F.count("*").alias("n"), F.max("out_degree").alias("most"),
                       F.sum("out_degree").alias("e")).collect()[0]
         self.n = int(row["n"])
+        bucket = max(edges_per_bucket, -(-int(row["e"] or 0) // MOST_HOT_KEYS))
+        buckets = F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(bucket))).cast("int")
         # Enough partitions for every core, and about edges_per_partition edges each.
         self.parts = partitions or max(self.spark.sparkContext.defaultParallelism,
                                        -(-int(row["e"] or 0) // edges_per_partition))
-        self.vertices = self._pin(deg, "node")
+        self.vertices = self._pin(deg.withColumn("nb", buckets), "node")
         deg.unpersist()
         # Salt only when some source has more edges than one bucket holds.
-        self.salted = (row["nb"] or 1) > 1
+        self.salted = (row["most"] or 0) > bucket
         w = self.vertices.filter(F.col("out_degree") > 0).select(
-            F.col("node").alias("src"), "out_degree", "nb")
-        joined = dedup.join(w, "src")
+            F.col("node").alias("src"), "nb", (F.lit(1.0) / F.col("out_degree")).alias("w"))
         if self.salted:
-            salt = F.pmod(F.xxhash64("dst"), F.col("nb")).cast("int")
-            self.edges = self._pin(
-                joined.select("src", salt.alias("salt"), "dst",
-                              (F.lit(1.0) / F.col("out_degree")).alias("w")),
-                "src", "salt")
+            # At most MOST_HOT_KEYS sources have several buckets. Their list salts the
+            # edges before these meet the weights, so no source fills one task.
+            hubs = F.broadcast(w.filter(F.col("nb") > 1).select("src", "nb"))
+            salt = F.pmod(F.xxhash64("dst"), F.coalesce("nb", F.lit(1))).cast("int")
+            dealt = dedup.join(hubs, "src", "left").select("src", salt.alias("salt"), "dst")
+            repeated = w.select("src", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"), "w")
+            self.edges = self._pin(dealt.join(repeated, ["src", "salt"]), "src", "salt")
         else:
             # Hashed like the rank table (by node), so the join moves nothing.
-            self.edges = self._pin(
-                joined.select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")),
-                "src")
+            self.edges = self._pin(dedup.join(w.select("src", "w"), "src"), "src")
         dedup.unpersist()
 
     def _pin(self, df: DataFrame, *keys: str) -> DataFrame:

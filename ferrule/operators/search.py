@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import normalize_term, PLURALS
+from ferrule.operators.hot_keys import bucketed_join
 
 # Hash buckets of doc_id that each cut a term's pages to their own top k first.
 TOP_K_BUCKETS = 64
+# Queries of one term joined with its pages in one task, at most.
+QUERIES_PER_BUCKET = 2048
+# Pages of one term scored in one task, at most.
+PAGES_PER_BUCKET = 1 << 20
 
 
 def _asked(post: DataFrame, asked_terms: DataFrame) -> DataFrame:
@@ -82,25 +87,34 @@ def word_positions(asks: DataFrame, post: DataFrame, doc_ids: DataFrame,
                          F.coalesce("positions", F.array().cast("array<int>")).alias("positions"))
 
 
-def pages_with_any(qterms: DataFrame, post: DataFrame) -> DataFrame:
+def pages_with_any(qterms: DataFrame, post: DataFrame,
+                   queries_per_bucket: int = QUERIES_PER_BUCKET) -> DataFrame:
     """``(query_id, doc_id)`` where the page holds at least one of the query's terms."""
     q = qterms.select("query_id", "term").distinct()
-    return (q.join(_asked(post, q).select("term", "doc_id"), "term")
+    pages = _asked(post, q).select("term", "doc_id")
+    return (bucketed_join(q, pages, "term", "query_id", queries_per_bucket)
             .select("query_id", "doc_id").distinct())
 
 
-def pages_with_all(qterms: DataFrame, post: DataFrame) -> DataFrame:
+def pages_with_all(qterms: DataFrame, post: DataFrame,
+                   queries_per_bucket: int = QUERIES_PER_BUCKET) -> DataFrame:
     """``(query_id, doc_id)`` where the page holds every one of the query's terms.
 
-    A page qualifies when the number of the query's distinct terms it holds equals
-    the query's number of distinct terms; a term that is in no page (a stop word,
-    a word holding a separator) can therefore never be matched.
+    Only the pages of a query's rarest term are listed; the query's terms are then
+    looked up in those. A query with a term that is in no page (a stop word, a word
+    holding a separator) is dropped before any page is listed.
     """
     q = qterms.select("query_id", "term").distinct()
-    need = q.groupBy("query_id").agg(F.count("*").alias("_need"))
-    matched = (q.join(_asked(post, q).select("term", "doc_id"), "term")
-               .groupBy("query_id", "doc_id").agg(F.count("*").alias("_have")))
-    return (matched.join(need, "query_id")
+    pages = _asked(post, q).select("term", "doc_id")
+    sizes = pages.groupBy("term").agg(F.count("*").alias("_n"))
+    rarest = (q.join(sizes, "term", "left").groupBy("query_id")
+              .agg(F.min_by("term", F.struct("_n", "term")).alias("_rarest"),
+                   F.collect_list("term").alias("_terms"), F.count("_n").alias("_found"))
+              .filter(F.col("_found") == F.size("_terms")))
+    listed = bucketed_join(rarest.select("query_id", F.col("_rarest").alias("term"), "_terms"), pages,
+                           "term", "query_id", queries_per_bucket)
+    return (listed.select("query_id", "doc_id", F.size("_terms").alias("_need"), F.explode("_terms").alias("term"))
+            .join(pages, ["term", "doc_id"]).groupBy("query_id", "doc_id", "_need").agg(F.count("*").alias("_have"))
             .filter(F.col("_have") == F.col("_need")).select("query_id", "doc_id"))
 
 
@@ -141,11 +155,14 @@ def inverse_document_frequency(post: DataFrame, n_docs: DataFrame) -> DataFrame:
                     F.log(F.col("n_docs").cast("double") / F.col("n_pages")).alias("idf")))
 
 
-def tfidf(post: DataFrame, n_docs: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
-    """``(term, doc_id, score)`` for every posting: ``tf * idf``."""
-    tf = term_frequency(post, lengths)
+def tfidf(post: DataFrame, n_docs: DataFrame, lengths: DataFrame | None = None,
+          pages_per_bucket: int = PAGES_PER_BUCKET) -> DataFrame:
+    """``(term, doc_id, score)`` for every posting: ``tf * idf``. Rows that already
+    carry ``tf`` need no positions."""
+    tf = post if "tf" in post.columns else term_frequency(post, lengths)
     idf = inverse_document_frequency(post, n_docs).select("term", "idf")
-    return tf.join(idf, "term").select("term", "doc_id", (F.col("tf") * F.col("idf")).alias("score"))
+    return (bucketed_join(tf, idf, "term", "doc_id", pages_per_bucket)
+            .select("term", "doc_id", (F.col("tf") * F.col("idf")).alias("score")))
 
 
 def tfidf_top_pages(words: DataFrame, post: DataFrame, n_docs: DataFrame, k: int = 10,

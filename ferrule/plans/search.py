@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ferrule.operators import replay as rp
 from ferrule.operators import search as se
 from ferrule.operators import text_index as ti
+from ferrule.plans.store import write_once
 from ferrule.plans.tables import table
+from ferrule.session import work_dir
 from ferrule.sources.actions import parse_actions
 from ferrule.sources.pages import pages_from_table
 
@@ -165,7 +167,9 @@ def inverse_document_frequency(spark: SparkSession, tables_dir: str) -> DataFram
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of every term in every page holding it."""
-    return se.tfidf(postings_with_totals(spark, tables_dir), n_docs(spark, tables_dir))
+    # Counted by term and then scored, so the frequencies are stored instead of computed twice.
+    tf = write_once(term_frequency(spark, tables_dir), work_dir(spark, "term-frequency"))
+    return se.tfidf(tf, n_docs(spark, tables_dir))
 
 
 def tfidf_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
