@@ -1,6 +1,7 @@
 """Whole jobs and the side tables that they store."""
 
-from ferrule.plans import clustering, graph, runs
+from ferrule.plans import clustering, graph, runs, search
+from tests.frames import assert_same_rows
 
 
 def test_loaders_store_bad_lines_and_counts(spark, data_root, tmp_path):
@@ -14,3 +15,53 @@ def test_loaders_store_bad_lines_and_counts(spark, data_root, tmp_path):
         stored = spark.read.parquet(str(tmp_path / name / "quarantine"))
         assert sorted(map(str, stored.collect())) == sorted(map(str, quarantine(spark, tables).collect()))
     assert spark.read.parquet(str(tmp_path / "edges/line_counts")).count() > 0 and edges.columns == ["line_no", "src", "dst"]
+
+
+def _stored(spark, *path):
+    return spark.read.parquet("/".join(map(str, path)))
+
+
+def _same(got, want):
+    assert_same_rows(got.select(want.columns).collect(), want.collect())
+
+
+def test_page_folder_stores_documents_and_missing_pages(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.001"
+    _same(runs.load_page_folder(spark, tables, str(tmp_path)), search.docs(spark, tables))
+    missing = {r.page for r in search.page_visibility(spark, tables).filter("not has_file").collect()}
+    assert {r[0] for r in _stored(spark, tmp_path, "missing_pages").collect()} == missing
+
+
+def test_index_build_stores_postings_and_lengths_and_resumes(spark, data_root, tmp_path):
+    tables, out = f"{data_root}/sf0.001", str(tmp_path)
+    want = search.flat_postings(spark, tables)
+    _same(runs.page_index_build(spark, tables, out), want)
+    _same(_stored(spark, out, "page_stats"), search.document_lengths(spark, tables))
+    (tmp_path / "page_stats/_SUCCESS").rename(tmp_path / "not-committed")     # as if stopped while writing
+    kept = sorted(p.name for p in (tmp_path / "postings").iterdir())
+    _same(runs.page_index_build(spark, tables, out), want)
+    assert sorted(p.name for p in (tmp_path / "postings").iterdir()) == kept
+    _same(_stored(spark, out, "page_stats"), search.document_lengths(spark, tables))
+
+
+def test_search_run_stores_answers_and_the_index_of_added_pages(spark, data_root, tmp_path):
+    tables, out = f"{data_root}/sf0.001", str(tmp_path)
+    answers = runs.search_engine_run(spark, tables, out).collect()
+    assert_same_rows(answers, search.replay_actions(spark, tables).collect())
+    assert [r.seq for r in answers] == sorted(r.seq for r in answers)
+    added = search.page_visibility(spark, tables).filter("has_file").selectExpr("page as doc_id")
+    _same(_stored(spark, out, "final_postings"), search.flat_postings(spark, tables).join(added, "doc_id", "left_semi"))
+    _same(_stored(spark, out, "final_page_stats"), search.document_lengths(spark, tables).join(added, "doc_id", "left_semi"))
+    _same(_stored(spark, out, "commands"), search.load_action_log(spark, tables))
+    assert runs.search_engine_run(spark, tables, out).collect() == answers    # a rerun reads what is stored
+
+
+def test_clustering_run_stores_centers_and_results(spark, data_root, tmp_path):
+    tables, out = f"{data_root}/sf0.001", str(tmp_path)
+    results = runs.clustering_run(spark, tables, out)
+    _same(results, clustering.compare_seedings(spark, tables))
+    points = {r.point_id for r in _stored(spark, out, "points").select("point_id").collect()}
+    centers = _stored(spark, out, "centers").collect()
+    assert centers and {r.point_id for r in centers} <= points
+    assert len({(r.run_id, r.method, r.center_rank) for r in centers}) == len(centers)
+    _same(runs.clustering_run(spark, tables, out), results)
