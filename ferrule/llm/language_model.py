@@ -1,27 +1,30 @@
-"""Scoring texts with a log-bilinear language model.
+"""Scoring texts with a hierarchical log-bilinear language model.
 
 The model predicts the next word from the two before it: their vectors, each multiplied
-by a matrix of its position, add up to a predicted vector, whose products with the word
-vectors are the scores (Mnih and Hinton, 2007). It is trained by noise-contrastive
-estimation.
-
-Its vocabulary are the ``CLASSES`` most frequent words, the end of a text, and one class
-for all other words; inside that class, words are told apart by their corpus counts. So
-all of the corpus is summed up, without loss for this model, by the counts of three
-classes in a row: a table of bounded size, which numpy trains on in one place. Batched
-matrix products then give the normalised probabilities after every context.
-
-Word counts cover the whole corpus and are spread over all machines. Workers hold only
-the ``KNOWN`` most frequent words; counts of rarer ones are joined.
+by a matrix of its position, add up to a predicted vector. Words are the leaves of a
+binary tree, and the predicted vector's product with the vector of each inner node gives
+the chance of turning right there (Mnih and Hinton, 2008). A word's probability is the
+product along its path, so all probabilities add up to one, and a word costs about as
+many steps as it has bits.
+
+Every word found ``MIN_COUNT`` times in training has vectors of its own, so the vocabulary
+grows with the corpus. Rarer words share one leaf, where corpus counts tell them apart.
+
+Tasks train copies of the model on their texts. Their changes are averaged, spread over
+the cluster by blocks of parameters, and the next round starts from the result. Word
+counts cover the whole corpus; workers know words by hash, counts of rare ones are joined.
 """
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +34,22 @@ from ferrule.llm.words import utf8
 
 #: The end of a text; no word is empty.
 END = b""
-CLASSES = 125
-KNOWN = 50_000
-#: Longer words are looked up by join, which bounds what workers hold.
-LONGEST_KNOWN = 64
+#: Occurrences in training from which a word has vectors of its own.
+MIN_COUNT = 10
 DIMENSIONS = 24
-NOISE = 20.0
-STEPS = 200
+#: Each text is trained on in one of the rounds.
+ROUNDS = 2
+#: Tokens whose gradients are followed together.
+STEP = 4096
+#: Small corpora are gone through repeatedly, up to about so many tokens.
+LEAST_TRAINED = 4_000_000
+MOST_REPEATS = 100
+RATE = 0.1
+#: Parameter rows averaged together.
+BLOCK = 4096
+#: Tokens of a task whose texts are mixed before training, and those scored together.
+TOGETHER = 1_000_000
+SCORED = 16_000
 
 
 def held_out() -> Column:
@@ -64,113 +76,253 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from out()
 
 
-def _in_a_row(ids: np.ndarray, classes: int) -> np.ndarray:
-    """Codes of each token with the two before it; ``classes`` itself stands for the start."""
-    before = np.concatenate([[classes, classes], ids]).astype(np.int64)
-    return (before[:-2] * (classes + 1) + before[1:-1]) * classes + before[2:]
-
-
-def _count_rows_of_three(class_words: list[bytes]):
-    """Counts of three classes in a row; the last class holds all other words."""
-    other = len(class_words)
-    ids = {w: i for i, w in enumerate(class_words)}
+class WordPlaces(dict):
+    """Place of each word among the leaves, by hash; rare words have the last. Words are
+    remembered up to ``limit``; then the memory is emptied, which changes no place."""
+
+    def __init__(self, hashes: np.ndarray, limit: int = 500_000):
+        super().__init__()
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.rare, self.limit = len(hashes), limit
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        h = np.uint64(xxhash.xxh64_intdigest(word, 42))               # as Spark's xxhash64
+        i = self.hashes.searchsorted(h)
+        found = i < self.rare and self.hashes[i] == h
+        place = self[word] = int(self.order[i]) if found else self.rare
+        return place
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), dtype=np.int32, count=len(words))
+
+
+@dataclass
+class Tree:
+    """Inner nodes by number, the root first. Leaves from ``middle`` on lie to the right;
+    ``children`` are nodes, or -1 for a leaf."""
+    middle: np.ndarray
+    children: np.ndarray
+
+    def paths(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level: indexes of the leaves still on their way, their nodes and turns."""
+        on_way = np.arange(len(leaves))
+        node = np.zeros(len(on_way), dtype=np.int32)
+        while len(on_way):
+            right = leaves[on_way] >= self.middle[node]
+            yield on_way, node, right
+            node = self.children[node, right.view(np.int8)]
+            inner = node >= 0
+            on_way, node = on_way[inner], node[inner]
+
+
+def build_tree(weights: np.ndarray) -> tuple[Tree, np.ndarray]:
+    """Tree over two or more leaves in their order, halved by weight, and the log odds of a right turn."""
+    below = np.concatenate([[0.0], np.cumsum(weights, dtype=np.float64)])
+    low, high = np.array([0]), np.array([len(weights)])
+    middles, children, odds, nodes = [], [], [], 1
+    while len(low):
+        half = (below[low] + below[high]) / 2
+        middle = np.searchsorted(below, half)
+        middle -= half - below[middle - 1] < below[middle] - half
+        middle = np.clip(middle, low + 1, high - 1)
+        middles.append(middle)
+        odds.append(np.log((below[high] - below[middle]) / (below[middle] - below[low])))
+        low, high = np.stack([low, middle], 1).ravel(), np.stack([middle, high], 1).ravel()
+        inner = high - low > 1
+        children.append(np.where(inner, nodes + np.cumsum(inner) - 1, -1).reshape(-1, 2))
+        nodes += int(inner.sum())
+        low, high = low[inner], high[inner]
+    tree = Tree(np.concatenate(middles).astype(np.int32), np.concatenate(children).astype(np.int32))
+    return tree, np.concatenate(odds)
+
+
+class Model:
+    """One matrix of parameters: the vectors of all leaves and of the start of a text as
+    context, those of the inner nodes with their bias, and the matrices of both positions."""
+
+    def __init__(self, weights: np.ndarray):
+        self.tree, odds = build_tree(weights)
+        self.start = len(weights)
+        self.nodes = self.start + 1
+        rng = np.random.default_rng(0)
+        self.rows = np.zeros((self.nodes + len(odds) + 2 * DIMENSIONS, DIMENSIONS + 1), dtype=np.float32)
+        self.rows[:self.nodes, :-1] = rng.normal(0, 0.3, (self.nodes, DIMENSIONS))
+        self.rows[self.nodes:-2 * DIMENSIONS, -1] = odds
+        self.rows[-2 * DIMENSIONS:, :-1] = np.tile(np.eye(DIMENSIONS), (2, 1))
+
+    def contexts(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What stands two before and one before each leaf of a text."""
+        before = np.concatenate([[self.start, self.start], leaves]).astype(np.int32)
+        return before[:-2], before[1:-1]
+
+    def predict(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """Predicted vectors, with a one for the bias."""
+        out = np.ones((len(far), DIMENSIONS + 1), dtype=np.float32)
+        out[:, :-1] = (self.rows[far, :-1] @ self.rows[-2 * DIMENSIONS:-DIMENSIONS, :-1]
+                       + self.rows[near, :-1] @ self.rows[-DIMENSIONS:, :-1])
+        return out
 
+    def log10(self, far: np.ndarray, near: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Log10 probability of each leaf after its context."""
+        order = np.argsort(leaves, kind="stable")            # neighbours share most of their path
+        predicted, out = self.predict(far[order], near[order]), np.zeros(len(leaves))
+        for on_way, node, right in self.tree.paths(leaves[order]):
+            x = np.einsum("ij,ij->i", self.rows.take(self.nodes + node, axis=0), predicted.take(on_way, axis=0))
+            out[on_way] -= np.logaddexp(0, np.where(right, -x, x))
+        back = np.empty_like(out)
+        back[order] = out / np.log(10)
+        return back
+
+
+class Training:
+    """Follows the gradient of the log probability, with a step size for each row that
+    shrinks with the gradients it has seen."""
+
+    def __init__(self, model: Model, rate: float):
+        self.model, self.rate = model, rate
+        self.seen = np.ones(len(model.rows), dtype=np.float32)
+
+    def _move(self, at: np.ndarray | slice, slope: np.ndarray) -> None:
+        self.seen[at] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+        self.model.rows[at, :slope.shape[1]] += self.rate * slope / np.sqrt(self.seen[at])[:, None]
+
+    def step(self, far: np.ndarray, near: np.ndarray, leaves: np.ndarray) -> None:
+        model = self.model
+        order = np.argsort(leaves)
+        far, near, leaves = far[order], near[order], leaves[order]
+        predicted = model.predict(far, near)
+        back = np.zeros_like(predicted)
+        for on_way, node, right in model.tree.paths(leaves):
+            rows, here = model.rows.take(model.nodes + node, axis=0), predicted.take(on_way, axis=0)
+            slope = (right - 1 / (1 + np.exp(-np.einsum("ij,ij->i", rows, here))))[:, None].astype(np.float32)
+            rows *= slope
+            if len(on_way) == len(back):
+                back += rows
+            else:
+                back[on_way] += rows
+            here *= slope
+            first = np.flatnonzero(np.diff(node, prepend=-1))       # leaves are sorted, so nodes are too
+            self._move(model.nodes + node[first], np.add.reduceat(here, first))
+        back = back[:, :-1]
+        matrices = model.rows[-2 * DIMENSIONS:, :-1].copy()
+        slopes = np.concatenate([model.rows[far, :-1].T @ back, model.rows[near, :-1].T @ back])
+        words = np.concatenate([far, near])
+        order = np.argsort(words)
+        words = words[order]
+        first = np.flatnonzero(np.diff(words, prepend=-1))
+        moved = np.concatenate([back @ matrices[:DIMENSIONS].T, back @ matrices[DIMENSIONS:].T])[order]
+        self._move(words[first], np.add.reduceat(moved, first))
+        self._move(slice(-2 * DIMENSIONS, None), slopes)
+
+    def learn(self, texts: list[np.ndarray], repeats: int) -> None:
+        """Go through texts, given as leaves, in random order of their words."""
+        far, near = (np.concatenate(x) for x in zip(*map(self.model.contexts, texts)))
+        leaves, rng = np.concatenate(texts), np.random.default_rng(0)
+        for _ in range(repeats):
+            order = rng.permutation(len(leaves))
+            for i in range(0, len(order), STEP):
+                at = order[i:i + STEP]
+                self.step(far[at], near[at], leaves[at])
+
+
+def _train(shared, repeats: int, rate: float):
+    """Changes that a task's texts make to the model, in blocks of rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((other + 2) ** 2 * (other + 1), dtype=np.int64)
+        hashes, model = shared.value
+        places, before = WordPlaces(hashes), model.rows
+        model = copy.copy(model)
+        model.rows = before.copy()
+        training, texts, waiting = Training(model, rate), [], 0
         for batch in batches:
             for text in batch.column("text"):
-                words = (text.as_py() or b"").lower().split() + [END]
-                codes = _in_a_row(np.array([ids.get(w, other) for w in words]), other + 1)
-                np.add.at(counts, codes, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["code", "n"])
+                texts.append(places.of((text.as_py() or b"").lower().split() + [END]))
+                waiting += len(texts[-1])
+                if waiting >= TOGETHER:
+                    training.learn(texts, repeats)
+                    texts, waiting = [], 0
+        if texts:
+            training.learn(texts, repeats)
+        for i in range(0, len(before), BLOCK):
+            change = (model.rows[i:i + BLOCK] - before[i:i + BLOCK]).astype(np.float16)
+            if change.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([change.tobytes()])], names=["first", "change"])
     return run
 
 
-def train(codes: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
-    """Log10 probability of each class after every context, as ``[context, class]``.
-
-    Contexts are two classes, or the start. The expected noise-contrastive gradient over all
-    counts is followed with Adam, so the result is the same on every run.
-    """
-    sides = classes + 1
-    rng = np.random.default_rng(0)
-    unigram = np.bincount(codes % classes, weights=counts, minlength=classes) + 1.0
-    unigram /= unigram.sum()
-    model = {"words": rng.normal(0, 0.1, (sides, DIMENSIONS)), "far": np.eye(DIMENSIONS), "near": np.eye(DIMENSIONS),
-             "targets": rng.normal(0, 0.1, (classes, DIMENSIONS)), "bias": np.log(unigram)}
-    model = {k: v.astype(np.float32) for k, v in model.items()}
-    contexts, place = np.unique(codes // classes, return_inverse=True)
-    far, near = contexts // sides, contexts % sides
-    data = np.zeros((len(contexts), classes), dtype=np.float32)
-    data[place, codes % classes] = counts / max(1, counts.sum())
-    noise = NOISE * data.sum(axis=1, keepdims=True) * unigram.astype(np.float32)
-    shift = np.log(NOISE * unigram).astype(np.float32)
-    first = {k: np.zeros_like(v) for k, v in model.items()}
-    second = {k: np.zeros_like(v) for k, v in model.items()}
-
-    def gather(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-        order = np.argsort(at, kind="stable")
-        keys, starts = np.unique(at[order], return_index=True)
-        out = np.zeros((sides, DIMENSIONS), dtype=np.float32)
-        out[keys] = np.add.reduceat(rows[order], starts, axis=0)
-        return out
-
-    for step in range(1, STEPS + 1 if len(contexts) else 1):
-        w, a, b = model["words"], model["words"][far], model["words"][near]
-        predicted = a @ model["far"] + b @ model["near"]
-        scores = predicted @ model["targets"].T + model["bias"]
-        real = 1 / (1 + np.exp(shift - scores))                  # chance that a word isn't noise
-        slope = data * (1 - real) - noise * real
-        back = slope @ model["targets"]
-        slopes = {"words": gather(back @ model["far"].T, far) + gather(back @ model["near"].T, near),
-                  "far": a.T @ back, "near": b.T @ back, "targets": slope.T @ predicted, "bias": slope.sum(axis=0)}
-        for k, g in slopes.items():
-            first[k] = 0.9 * first[k] + 0.1 * g
-            second[k] = 0.99 * second[k] + 0.01 * g * g
-            model[k] += np.float32(0.03) * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
-
-    grid = ((model["words"] @ model["far"])[:, None] + (model["words"] @ model["near"])[None]).reshape(-1, DIMENSIONS)
-    scores = (grid @ model["targets"].T + model["bias"]).astype(np.float64)
-    scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
-
-
-def _score(model):
+def _average(changes: pa.Table) -> pa.Table:
+    """Mean change of each row over the tasks that changed it."""
+    total, times = 0.0, 0
+    for change in changes["change"]:
+        change = np.frombuffer(change.as_py(), dtype=np.float16).reshape(-1, DIMENSIONS + 1).astype(np.float32)
+        total, times = total + change, times + change.any(axis=1)
+    mean = (total / np.maximum(times, 1)[:, None]).astype(np.float16)
+    return pa.table({"first": changes["first"][:1], "change": pa.array([mean.tobytes()])})
+
+
+def train(training: DataFrame, hashes: np.ndarray, weights: np.ndarray, tokens: int) -> Model:
+    """Model trained on all of ``training(text)``; ``weights`` are the counts of all leaves."""
+    context, model = training.sparkSession.sparkContext, Model(weights)
+    repeats = min(MOST_REPEATS, -(-LEAST_TRAINED // max(1, tokens)))
+    for part in range(ROUNDS if tokens else 0):
+        shared = context.broadcast((hashes, model))
+        changes = (training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part).coalesce(context.defaultParallelism)
+                   .mapInArrow(_train(shared, repeats, RATE / (part + 1)), "first bigint, change binary")
+                   .groupBy("first").applyInArrow(_average, "first bigint, change binary"))
+        for batch in changes.toArrow().to_batches():
+            for first, change in zip(batch["first"].to_pylist(), batch["change"]):
+                change = np.frombuffer(change.as_py(), dtype=np.float16).reshape(-1, DIMENSIONS + 1)
+                model.rows[first:first + len(change)] += change
+        shared.destroy()
+    return model
+
+
+def _score(shared):
     """Scores of the tokens that workers know, and the rest as counted words."""
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                        ("n_known", pa.int64()), ("known_sum", pa.float64()), ("n_other", pa.int64()),
-                        ("class_sum", pa.float64()), ("other_sum", pa.float64()),
+                        ("n_rare", pa.int64()), ("known_sum", pa.float64()), ("model_sum", pa.float64()),
                         ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, table = model.value
-        place = {w: i for i, w in enumerate(words)}
-        unknown, other = len(words), table.shape[1] - 1
-        class_of = np.minimum(np.arange(unknown + 1), other)
-        class_of[unknown] = other
-        weight = np.append(np.log10(np.array(counts, dtype=np.float64) + 1), 0.0)
-        table, row = table.ravel(), TaskContext.get().partitionId() << 33
+        hashes, counts, model = shared.value
+        places, rare_place = WordPlaces(hashes), len(hashes)
+        weight = np.append(np.log10(counts + 1.0), 0.0)
+        row = TaskContext.get().partitionId() << 33
+        waiting, n_waiting = [], 0
+
+        def out() -> pa.RecordBatch:
+            nonlocal row
+            leaves = [w[2] for w in waiting]
+            far, near = (np.concatenate(x) for x in zip(*map(model.contexts, leaves)))
+            sizes, leaves = [len(x) for x in leaves], np.concatenate(leaves)
+            starts = np.cumsum([0] + sizes[:-1])
+            scores = np.concatenate([model.log10(far[i:i + SCORED], near[i:i + SCORED], leaves[i:i + SCORED])
+                                     for i in range(0, len(leaves), SCORED)])
+            rare = [w[3] for w in waiting]
+            counted = pa.StructArray.from_arrays([pa.array([w for r in rare for w in r], pa.binary()),
+                                                  pa.array([n for r in rare for n in r.values()], pa.int64())], names=["word", "n"])
+            columns = [range(row, row + len(sizes)), [w[0] for w in waiting], [w[1] for w in waiting], sizes,
+                       [r.total() for r in rare], np.add.reduceat(weight[leaves], starts), np.add.reduceat(scores, starts)]
+            row += len(sizes)
+            ends = pa.array(np.cumsum([0] + [len(r) for r in rare]), pa.int32())
+            return pa.RecordBatch.from_arrays([*[pa.array(c, f.type) for c, f in zip(columns, schema)],
+                                               pa.ListArray.from_arrays(ends, counted)], schema=schema)
+
         for batch in batches:
-            out, rare_words, rare_times, ends = [], [], [], [0]
             for doc_id, kept_out, text in zip(batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist(),
                                               batch.column("text")):
                 tokens = (text.as_py() or b"").lower().split() + [END]
-                at = np.array([place.get(w, unknown) for w in tokens])
-                ids = class_of[at]
-                rare = Counter([tokens[i] for i in np.flatnonzero(at == unknown)])
-                out.append((row, doc_id, kept_out, len(tokens), len(tokens) - rare.total(), float(weight[at].sum()),
-                            int((ids == other).sum()), float(table[_in_a_row(ids, other + 1)].sum(dtype=np.float64)),
-                            float(weight[at[ids == other]].sum())))
-                rare_words += rare.keys()
-                rare_times += rare.values()
-                ends.append(len(rare_words))
-                row += 1
-            columns = zip(*out) if out else [()] * (len(schema) - 1)
-            counted = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int64())],
-                                                 names=["word", "n"])
-            yield pa.RecordBatch.from_arrays([*[pa.array(c, f.type) for c, f in zip(columns, schema)],
-                                              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), counted)], schema=schema)
+                leaves = places.of(tokens)
+                rare = Counter([tokens[i] for i in np.flatnonzero(leaves == rare_place)])
+                waiting.append((doc_id, kept_out, leaves, rare))
+                n_waiting += len(leaves)
+                if n_waiting >= SCORED:
+                    yield out()
+                    waiting, n_waiting = [], 0
+        if waiting:
+            yield out()
     return run
 
 
@@ -189,31 +341,27 @@ def score_documents(documents: DataFrame) -> DataFrame:
     counts = stored(training.mapInArrow(_count_words, "word binary, n bigint").groupBy("word")
                     .agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = (counts.where((F.octet_length("word") <= LONGEST_KNOWN) & (F.octet_length("word") > 0))
-           .orderBy(F.desc("n"), "word").limit(KNOWN).collect())
     ends = counts.where(F.octet_length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    known = [(END, ends)] + [(bytes(r.word), r.n) for r in top]
-    class_words = [w for w, _ in known[:CLASSES + 1]]
-
-    threes = (training.mapInArrow(_count_rows_of_three(class_words), "code bigint, n bigint")
-              .groupBy("code").agg(F.sum("n").alias("n")).toPandas())    # (CLASSES + 3)^3 rows at most
-    threes = threes.sort_values("code")
-    table = train(threes["code"].to_numpy(np.int64), threes["n"].to_numpy(np.float64), len(class_words) + 1)
-    model = spark.sparkContext.broadcast(([w for w, _ in known], [n for _, n in known], table))
-    scored = stored(texts.mapInArrow(_score(model), "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, "
-                                     "n_known bigint, known_sum double, n_other bigint, class_sum double, "
-                                     "other_sum double, rare array<struct<word:binary,n:bigint>>"), "scored")
+    known = (counts.where((F.col("n") >= MIN_COUNT) & (F.octet_length("word") > 0)).orderBy("word")
+             .select(F.xxhash64("word").alias("hash"), "n").toArrow())
+    hashes = np.append(np.uint64(xxhash.xxh64_intdigest(END, 42)), known["hash"].to_numpy().view(np.uint64))
+    times = np.append(ends, known["n"].to_numpy())
+    # Rare words, seen or not, share their leaf by count plus one.
+    others = float(total - times.sum() + distinct - np.count_nonzero(times) + 1)
+
+    model = train(training, hashes, np.append(times + 1.0, others), total)
+    shared = spark.sparkContext.broadcast((hashes, times, model))
+    scored = stored(texts.mapInArrow(_score(shared), "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, "
+                                     "n_rare bigint, known_sum double, model_sum double, "
+                                     "rare array<struct<word:binary,n:bigint>>"), "scored")
 
     rare = (scored.select("row", F.inline("rare")).withColumnRenamed("n", "times").join(counts, "word")
             .groupBy("row").agg(F.sum("times").alias("more_known"),
                                 F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_sum")))
-    # Words outside the classes, seen or not, share their class by count plus one.
-    in_classes = sum(n for _, n in known[:CLASSES + 1])
-    seen_classes = sum(n > 0 for _, n in known[:CLASSES + 1])
-    others = float(total - in_classes + distinct - seen_classes + 1)
     more, more_known = F.coalesce("more_sum", F.lit(0.0)), F.coalesce("more_known", F.lit(0))
     return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + more_known - F.lit(0 if ends else 1)).alias("n_known"),
+        "doc_id", "held_out", "n_tokens",
+        (F.col("n_tokens") - F.col("n_rare") + more_known - F.lit(0 if ends else 1)).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("known_sum") + more - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        (F.col("class_sum") + F.col("other_sum") + more - F.col("n_other") * F.log10(F.lit(others))).alias("score"))
+        (F.col("model_sum") + more - F.col("n_rare") * F.log10(F.lit(others))).alias("score"))

@@ -17,8 +17,7 @@ def sentences(seed, n):
     return " ".join(out)
 
 
-def test_scores(documents, monkeypatch):
-    monkeypatch.setattr(lm, "KNOWN", 300)                    # so that rarer words are joined
+def test_scores(documents):
     texts = [sentences(i, 120) for i in range(250)] + [None, "", "never seen Words", "W1 w2\tw3 " + "z" * 50_000]
     rows = lm.score_documents(documents(texts)).collect()
     assert len(rows) == len(texts)
@@ -39,10 +38,24 @@ def test_scores(documents, monkeypatch):
 
 
 def test_probabilities_are_normalised():
-    codes = lm._in_a_row(np.array([0, 1, 2, 1, 0, 2, 2]), 3)
-    table = lm.train(codes, np.ones(len(codes)), 3)
-    assert np.allclose((10.0 ** table).sum(axis=1), 1, atol=1e-5)
-    assert np.allclose((10.0 ** lm.train(np.array([], dtype=np.int64), np.array([]), 3)).sum(axis=1), 1, atol=1e-5)
+    for n in (2, 7, 300):
+        model, leaves = lm.Model(1000.0 / np.arange(1, n + 1)), np.arange(n, dtype=np.int32)
+        lm.Training(model, 0.5).learn([leaves, leaves[::-1]], 20)
+        for far, near in ((model.start, model.start), (n - 1, 0)):
+            assert np.isclose((10 ** model.log10(leaves * 0 + far, leaves * 0 + near, leaves)).sum(), 1, atol=1e-5)
+
+
+def test_order_of_uncommon_words_counts(documents):
+    """Words beyond the most frequent ones have a usual order too."""
+    rng = random.Random(5)
+    pairs = [(f"a{i}", f"b{i}") for i in range(400)]          # made-up words, all equally frequent
+    texts = [" ".join(w for p in rng.choices(pairs, k=60) for w in p) for _ in range(400)]
+    held = [i for i in range(1000, 1200) if zlib.crc32(str(i).encode()) % 7 == 2][:20]
+    right = [[w for p in rng.choices(pairs, k=60) for w in p] for _ in held[:10]]
+    swapped = [[w for a, b in zip(x[::2], x[3::2] + x[1:2]) for w in (a, b)] for x in right]
+    rows = lm.score_documents(documents([*enumerate(texts), *zip(held, map(" ".join, right + swapped))])).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert all(score[a] > score[b] + 10 for a, b in zip(held[:10], held[10:]))
 
 
 def test_without_training_texts(documents):
