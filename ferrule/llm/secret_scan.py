@@ -119,7 +119,7 @@ def find_secrets(text: bytes, cost: GuessCost) -> list[tuple[str, int, int, int]
             taken = [(start, end) for start, _, end, _ in found]
             for m in _CONTEXT.finditer(text):
                 start, end = m.span(m.lastindex)
-                if not any(a < end and start < b for a, b in taken):
+                if not any(a <= start and end <= b for a, b in taken):
                     value = m[m.lastindex].decode("utf-8", "replace")
                     classes = sum(any(f(c) for c in value) for f in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
                     if classes > 1 and " " not in value and cost(value) >= MIN_GUESSES:
