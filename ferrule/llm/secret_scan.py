@@ -33,6 +33,8 @@ _IS_HEX = bytes(48 if chr(i) in "0123456789abcdef" else 32 for i in range(256))
 
 #: log10 of the guesses from which a value counts as a secret.
 MIN_GUESSES = 10.0
+#: The same for quoted values with spaces, as a few plain words may be a remark.
+MIN_PHRASE_GUESSES = 16.0
 
 _DATE = re.compile(r"(?:(?:19|20)\d\d([-/.]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01])"
                    r"|(?:0?[1-9]|[12]\d|3[01])([-/.]?)(?:0?[1-9]|1[0-2])\2(?:(?:19|20)?\d\d)|(?:19|20)\d\d)")
@@ -121,8 +123,7 @@ def find_secrets(text: bytes, cost: GuessCost) -> list[tuple[str, int, int, int]
                 start, end = m.span(m.lastindex)
                 if not any(a <= start and end <= b for a, b in taken):
                     value = m[m.lastindex].decode("utf-8", "replace")
-                    classes = sum(any(f(c) for c in value) for f in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
-                    if classes > 1 and " " not in value and cost(value) >= MIN_GUESSES:
+                    if cost(value) >= (MIN_PHRASE_GUESSES if " " in value else MIN_GUESSES):
                         found.append((start, 3, end, start))
     if b"AKIA" in text:
         found += [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
