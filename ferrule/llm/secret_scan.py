@@ -27,7 +27,7 @@ _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = re.compile(rb"[0-9a-f]{16,}")
 #: A quoted value, or one up to white space, in the context of a credential.
 _CONTEXT = re.compile(rb"""(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)
-                           ["']?[\x20\t]*[:=][\x20\t]*(?:"([^"\n]{6,200})"|'([^'\n]{6,200})'|([^\s"',;]{6,200}))""", re.X)
+                           ["']?[\x20\t]*[:=][\x20\t]*(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"',;]{6,}))""", re.X)
 _WORDS = [b"pass", b"pwd", b"secret", b"token", b"credential", b"key"]
 _IS_HEX = bytes(48 if chr(i) in "0123456789abcdef" else 32 for i in range(256))
 
@@ -85,9 +85,8 @@ class GuessCost:
                 yield start, end, math.log10(36 * 6 * (end - start))
             start = end
 
-    def __call__(self, value: str) -> float:
-        """Cost of the cheapest cut; each pattern and run of brute force also costs the
-        choice of its kind."""
+    def _cheapest(self, value: str) -> list[float]:
+        """Cost of the cheapest cut up to each place in the value."""
         n = len(value)
         ending: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
         for start, end, cost in self._spans(value):
@@ -97,7 +96,24 @@ class GuessCost:
         for end in range(1, n + 1):
             brute[end] = self._brute(value[end - 1]) + min(brute[end - 1], closed[end - 1] + _KIND_CHOICE)
             closed[end] = min((min(closed[s], brute[s]) + c for s, c in ending[end]), default=math.inf)
-        return min(closed[n], brute[n])
+        return list(map(min, closed, brute))
+
+    def __call__(self, value: str) -> float:
+        """Cost of the cheapest cut; each pattern and run of brute force also costs the
+        choice of its kind."""
+        return self._cheapest(value)[-1]
+
+    def reaches(self, value: str, limit: float) -> bool:
+        """Whether the value costs ``limit`` or more. Of a long value only a beginning is read,
+        if no cut gets past it for less: words and dates that cross its end start shortly
+        before, and repeats and keyboard walks can be cut off there."""
+        crossing = max(self.longest, 16)
+        size = 4 * crossing
+        while size < len(value):
+            if min(self._cheapest(value[:size])[-crossing:]) >= limit:
+                return True
+            size *= 4
+        return self(value) >= limit
 
 
 def word_ranks(ranks_path: str) -> dict[str, int]:
@@ -123,7 +139,7 @@ def find_secrets(text: bytes, cost: GuessCost) -> list[tuple[str, int, int, int]
                 start, end = m.span(m.lastindex)
                 if not any(a <= start and end <= b for a, b in taken):
                     value = m[m.lastindex].decode("utf-8", "replace")
-                    if cost(value) >= (MIN_PHRASE_GUESSES if " " in value else MIN_GUESSES):
+                    if cost.reaches(value, MIN_PHRASE_GUESSES if " " in value else MIN_GUESSES):
                         found.append((start, 3, end, start))
     if b"AKIA" in text:
         found += [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
