@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
+import os
 import re
 from collections.abc import Iterator
 
@@ -38,16 +40,19 @@ _TWO_SPACES = re.compile(r"\s\s")
 
 
 class ByteTokenizer:
-    """Byte-level BPE from a rank file. Names of special tokens in a text are ordinary text."""
+    """Byte-level BPE from a rank file. Names of special tokens in a text become their ids; they
+    are listed in the tokenizer's JSON file beside the rank file."""
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as file:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
-        self.full, self.fast = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+            special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.full, self.fast = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
                                 for name, pattern in (("full", _PATTERN), ("fast", _FAST_PATTERN)))
 
     def ids(self, text: str) -> list[int]:
-        return (self.full if _TWO_SPACES.search(text) else self.fast).encode_ordinary(text)
+        return (self.full if _TWO_SPACES.search(text) else self.fast).encode(text, allowed_special="all")
 
 
 def differencing(sizes: list[int], windows: int) -> list[list[int]]:
@@ -82,7 +87,7 @@ def pack_documents(documents: DataFrame, ranks_path: str, capacity: int = CAPACI
     ``ids`` (32-bit little-endian), ``doc_tokens``, ``sequence_id``, ``offset`` (place in the
     sequence, gapless from 0). Each document ends with token 0, so a null or empty text
     is that token alone. Repeated rows are packed each. ``ranks_path`` is a rank file
-    all workers can read.
+    with its JSON file beside it, which all workers can read.
     """
     schema = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
               "sequence_id bigint, offset bigint")

@@ -38,6 +38,7 @@ def test_packing_keeps_every_token_once(documents, prose, ranks_path):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(ranks_path), "byte_bpe_50k.json"))
     texts = [None, "", "it's  two\n\n spaces \x1c and\x85more ", "  ", "x" * 5000, prose(1, 9000)]
+    texts += ["a<|endoftext|>b", "two  <|endoftext|> <|endoftext|>\n", "<|endoftext|", "one <|endoftext|> two"]
     texts += [prose(i, random.Random(i).randrange(1, 500)) for i in range(400)]
     rows = packing.pack_documents(documents(texts), ranks_path).collect()
     pieces, sequences = {}, {}
