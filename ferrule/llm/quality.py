@@ -4,10 +4,11 @@ A fixed cutoff ("at most 5% symbols") fits one source and fails the next. Here
 each (language, source) group keeps a quantile sketch of every measure, and a
 text is rejected when it lies far above what is usual in its group:
 
-    cutoff = median + spread * (upper quartile - median) + slack
+    cutoff = lower quartile + spread * (lower quartile - 5% quantile) + slack
 
-``slack`` is the distance above the median that is never held against a text, so
-groups without any variation don't reject harmless ones. Sketches are merged up:
+Only the lower end of a group decides, so junk doesn't raise the cutoff until it makes
+up three quarters of the group. ``slack`` is the distance above the lower quartile that
+is never held against a text, so groups without any variation don't reject harmless ones. Sketches are merged up:
 a group with fewer than ``min_rows`` texts takes the cutoffs of its language, and
 a small language those of the whole corpus.
 
@@ -29,7 +30,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 
-#: Measure -> slack above the median of the group.
+#: Measure -> slack above the lower quartile of the group.
 SLACK = {"symbol_share": 0.02, "capital_share": 0.2, "dup_line_share": 0.5, "echo_share": 0.3}
 
 _SYMBOLS = b"#*$%&|<>"
@@ -120,8 +121,8 @@ def cutoffs(measured: DataFrame, *, min_rows: int = 100, spread: float = 6.0) ->
                   .when(F.col("lang_rows") >= min_rows, F.col(f"lang_{m}"))
                   .otherwise(F.col(f"all_{m}")))
         sketch = F.when(F.col("all_rows") > 0, sketch)
-        middle = quantile(sketch, F.lit(0.5))
-        return middle + spread * (quantile(sketch, F.lit(0.75)) - middle) + SLACK[m]
+        low = quantile(sketch, F.lit(0.25))
+        return low + spread * (low - quantile(sketch, F.lit(0.05))) + SLACK[m]
 
     return wide.select("cut_lang", "cut_source", *[cutoff(m).alias(f"cut_{m}") for m in SLACK])
 

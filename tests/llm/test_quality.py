@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from ferrule.llm import quality
 
 
@@ -45,6 +47,14 @@ def test_cutoffs_follow_each_source(documents, prose):
     assert all(v for i, v in kept.items() if i != 900) and not kept[900]
 
 
+@pytest.mark.parametrize("junk", [0.3, 0.6])
+def test_frequent_junk_does_not_raise_the_cutoff(documents, prose, junk):
+    bad = {i for i in range(200) if i % 10 < 10 * junk}                  # junk made up for the test
+    texts = [prose(i, 50) + "".join(f" $$${k}" for k in range(30)) * (i in bad) for i in range(200)]
+    kept = {r.doc_id for r in quality.quality_verdicts(documents(texts)).where("kept").collect()}
+    assert kept == set(range(200)) - bad
+
+
 def test_small_groups_and_null_keys_use_merged_sketches(spark, documents, prose):
     many = documents([(i, prose(i, 50)) for i in range(120)], source="news")
     few = documents([(200, prose(7, 50)), (201, prose(8, 50) + " $$$$" * 30)], lang=None, source=None)
