@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.llm import (decontaminate, language_model, near_duplicates, packing, quality, secret_scan, sharding,
-                         token_counts)
+from ferrule.llm import (decontaminate, importance, language_model, near_duplicates, packing, quality, secret_scan,
+                         sharding, token_counts, vector_codes, vector_search)
+from ferrule.llm.stored import stored
 from ferrule.plans.tables import table
 
 
@@ -66,3 +67,21 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of all documents under a language model trained on most of them."""
     return language_model.score_documents(table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark."""
+    return importance.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar vectors of every fiftieth one."""
+    return vector_search.most_similar(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors as codes of 16 bytes, with the errors summed per label."""
+    coded = stored(vector_codes.compress(table(spark, tables_dir, "embeddings")), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
