@@ -3,7 +3,7 @@
 A unigram tokenizer splits each word into the pieces of the best total score. The
 best score of a prefix doesn't depend on what follows it. So the distinct words of a
 partition share a trie: each node stores the best score of its prefix, computed when
-the first word with that prefix arrives, and the end of a word stores its count.
+the first word with that prefix arrives. The counts of whole words are kept beside it.
 """
 
 from __future__ import annotations
@@ -31,43 +31,47 @@ def ranked_pieces(path: str) -> dict[bytes, float]:
     return {piece: -math.log(r + 256) - total for piece, r in ranks.items()}
 
 
-class WordTrie:
-    """Counts the pieces of words; of equally good splits, one with fewest pieces."""
+class WordTrie(dict):
+    """Pieces of words; of equally good splits, one with fewest pieces. Every single byte has to be a piece.
 
-    def __init__(self, scores: dict[bytes, float], max_nodes: int = 400_000):
-        self.scores, self.longest, self.max_nodes = scores, max(map(len, scores)), max_nodes
-        self.clear()
+    Counts are looked up like in a dictionary, by word. It is emptied when it holds ``most_words``;
+    the trie under it keeps its nodes, and when those are ``most_nodes`` it takes no more: further
+    words go on from the longest prefix it has.
+    """
 
-    def clear(self) -> None:
+    def __init__(self, scores: dict[bytes, float], most_nodes: int = 600_000, most_words: int = 600_000):
+        super().__init__()
+        self.scores, self.longest = scores, max(map(len, scores))
+        self.most_nodes, self.most_words = most_nodes, most_words
         self.child: dict[int, int] = {}                 # node * 256 + byte -> node
         self.best = [(0.0, 0)]                          # node -> (score, minus the number of pieces)
-        self.ends: dict[bytes, int] = {}                # word -> pieces
-
-    def count(self, word: bytes) -> int:
-        """Pieces of ``word``. Every single byte has to be a piece."""
-        found = self.ends.get(word)
-        if found is not None:
-            return found
-        if len(self.best) + len(self.ends) > self.max_nodes:
+
+    def __missing__(self, word: bytes) -> int:
+        """Pieces of a space and ``word``."""
+        if len(self) >= self.most_words:
             self.clear()
-        child, best, scores = self.child, self.best, self.scores
+        child, best, scores, longest = self.child, self.best, self.scores, self.longest
+        text = b" " + word
         node, path = 0, [best[0]]
-        for end, byte in enumerate(word, 1):
+        for end, byte in enumerate(text, 1):
             key = node << 8 | byte
-            node = child.get(key)
-            if node is None:
-                node = child[key] = len(best)
+            node = child.get(key, -1) if node >= 0 else -1
+            if node < 0:
                 top = (-math.inf, 0)
-                for start in range(max(0, end - self.longest), end):
-                    score = scores.get(word[start:end])
+                for start in range(max(0, end - longest), end):
+                    score = scores.get(text[start:end])
                     if score is not None:
                         before, pieces = path[start]
                         if (before + score, pieces - 1) > top:
                             top = (before + score, pieces - 1)
-                best.append(top)
-            path.append(best[node])
-        self.ends[word] = -path[-1][1]
-        return self.ends[word]
+                if key >= 0 and len(best) < self.most_nodes:
+                    node = child[key] = len(best)
+                    best.append(top)
+                path.append(top)
+            else:
+                path.append(best[node])
+        self[word] = -path[-1][1]
+        return self[word]
 
 
 def count_tokens(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -77,7 +81,7 @@ def count_tokens(documents: DataFrame, ranks_path: str) -> DataFrame:
     blank texts have no tokens. ``ranks_path`` is a rank file all workers can read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = WordTrie(ranked_pieces(ranks_path))
+        count = WordTrie(ranked_pieces(ranks_path)).__getitem__
         for batch in batches:
             n_words, n_bytes, n_tokens = [], [], []
             for text in batch.column("text"):
@@ -85,7 +89,7 @@ def count_tokens(documents: DataFrame, ranks_path: str) -> DataFrame:
                 words = text.split()
                 n_words.append(len(words))
                 n_bytes.append(len(text))
-                n_tokens.append(sum([trie.count(b" " + w) for w in words]))
+                n_tokens.append(sum(map(count, words)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *[pa.array(x, pa.int64()) for x in (n_words, n_bytes, n_tokens)]],
                 names=["doc_id", "n_words", "n_bytes", "n_tokens"])
