@@ -24,6 +24,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from ferrule.llm.words import utf8
 
@@ -37,6 +38,8 @@ _PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same cuts for texts without two spaces in a row, and much faster.
 _FAST_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s"""
 _TWO_SPACES = re.compile(r"\s\s")
+#: Longer runs of white space go through the slower library, whose matching needs no stack.
+LONGEST_SPACE = 100_000
 
 
 class ByteTokenizer:
@@ -46,13 +49,18 @@ class ByteTokenizer:
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as file:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
-        with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        self.json_path = os.path.splitext(ranks_path)[0] + ".json"
+        with open(self.json_path, encoding="utf-8") as file:
             special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
         self.full, self.fast = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
                                 for name, pattern in (("full", _PATTERN), ("fast", _FAST_PATTERN)))
 
     def ids(self, text: str) -> list[int]:
-        return (self.full if _TWO_SPACES.search(text) else self.fast).encode(text, allowed_special="all")
+        if not _TWO_SPACES.search(text):
+            return self.fast.encode(text, allowed_special="all")
+        if len(text) > LONGEST_SPACE and any(m.end() - m.start() > LONGEST_SPACE for m in re.finditer(r"\s+", text)):
+            return Tokenizer.from_file(self.json_path).encode(text, add_special_tokens=False).ids
+        return self.full.encode(text, allowed_special="all")
 
 
 def differencing(sizes: list[int], windows: int) -> list[list[int]]:

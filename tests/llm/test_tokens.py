@@ -27,11 +27,12 @@ def test_counts_match_each_word_on_its_own(documents, prose, ranks_path):
     assert token_counts.count_tokens(documents(texts).limit(0), ranks_path).count() == 0
 
 
-def test_a_full_trie_starts_anew_with_the_same_counts():
-    scores = {bytes([i]): -5.0 for i in range(97, 123)} | {b"ab": -6.0, b"abc": -7.0, b"bcd": -6.5}
-    words = [bytes(random.Random(i).choices(b"abcd", k=6)) for i in range(300)]
-    large, small = token_counts.WordTrie(scores), token_counts.WordTrie(scores, max_nodes=20)
-    assert [large.count(w) for w in words] == [small.count(w) for w in words] == [cheapest_split(w, scores) for w in words]
+def test_a_full_trie_gives_the_same_counts():
+    scores = {bytes([i]): -5.0 for i in b" abcd"} | {b"ab": -6.0, b"abc": -7.0, b"bcd": -6.5, b" a": -5.5}
+    words = [bytes(random.Random(i % 200).choices(b"abcd", k=i % 9)) for i in range(600)]
+    large, small = token_counts.WordTrie(scores), token_counts.WordTrie(scores, most_nodes=20, most_words=15)
+    assert [large[w] for w in words] == [small[w] for w in words] == [cheapest_split(b" " + w, scores) for w in words]
+    assert len(small) <= 15 and len(small.best) == 20
 
 
 def test_packing_keeps_every_token_once(documents, prose, ranks_path):
@@ -72,3 +73,11 @@ def test_windows_are_nearly_equal_and_never_too_full(seed):
     assert sum(sums) == sum(sizes) and max(sums) - min(sums) <= 8
     groups = packing.fill_windows([600] * 5 + [424] * 2, 1024)      # three windows would do by sum alone
     assert sorted(i for g in groups for i in g) == list(range(7)) and len(groups) == 5
+
+
+def test_very_long_runs_are_tokenized(ranks_path):
+    from tokenizers import Tokenizer
+    tokenizer, own = (Tokenizer.from_file(os.path.join(os.path.dirname(ranks_path), "byte_bpe_50k.json")),
+                      packing.ByteTokenizer(ranks_path))
+    for text in ("a" + " " * 1_100_000 + "b  c", "\n" * 1_100_000, "x  " + "-" * 1_100_000, "x  " + "é" * 300_000):
+        assert own.ids(text) == tokenizer.encode(text, add_special_tokens=False).ids
