@@ -70,15 +70,19 @@ def split_by_filter(rows: DataFrame, column: str, keys: DataFrame, key: str) ->
     """The rows whose ``column`` may be among ``keys``, and those where it surely isn't.
 
     The first part holds all true hits and few others, so that only it has to be joined
-    with the keys. Nulls are in the second.
+    with the keys. Nulls are in the second. ``rows`` may have any other columns.
     """
     blocks = max(1, keys.count() * BITS_PER_KEY // 256)
+    mark = "_"                                           # the filter's columns start like none of the rows'
+    while any(c.startswith(mark) for c in rows.columns):
+        mark += "_"
     filter_ = bloom_filter(keys, key, blocks)
+    filter_ = filter_.select([F.col(c).alias(mark + c) for c in filter_.columns])
     if blocks * 40 <= BROADCAST_BYTES:
         filter_ = F.broadcast(filter_)
-    may_hit = reduce(lambda a, b: a & b, [F.col(lane).bitwiseAND(bits) == bits
+    may_hit = reduce(lambda a, b: a & b, [F.col(mark + lane).bitwiseAND(bits) == bits
                                           for bits, lane in zip(_lanes(F.col(column)), _LANES)],
-                     F.col(column).isNotNull() & (_block(F.col(column), blocks) == F.col("block")))
+                     F.col(column).isNotNull() & (_block(F.col(column), blocks) == F.col(mark + "block")))
     return rows.join(filter_, may_hit, "left_semi"), rows.join(filter_, may_hit, "left_anti")
 
 
