@@ -186,15 +186,32 @@ def near_duplicates(documents: DataFrame, width: int = 5) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
 
 
+def _told_apart(documents: DataFrame, name: str) -> DataFrame:
+    """``documents`` with a number ``name`` that only rows of the same doc_id and text share:
+    the doc_id, unless rows of other texts bear it too."""
+    texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("own"))
+    mixed = stored(texts.groupBy("doc_id").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a <> b")
+                   .select("doc_id"), "mixed-ids")
+    others, alone = split_by_filter(documents, "doc_id", mixed, "doc_id")
+    own = mixed.select(F.col("doc_id").alias(name))
+    others = (others.join(own, F.col("doc_id") == F.col(name), "left")
+              .withColumn(name, F.when(F.col(name).isNotNull(), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))))
+    return others.union(alone.withColumn(name, F.col("doc_id")))
+
+
 def one_of_each(documents: DataFrame, width: int = 5) -> DataFrame:
     """``documents`` with one row of each group of near-duplicates, columns unchanged.
 
-    Rows without doc_id all stay. Of rows with the same doc_id, one stays.
+    Rows without doc_id all stay. Rows that share a doc_id are told apart by their texts.
     """
-    verdicts = stored(near_duplicates(documents, width).where("doc_id is not null").groupBy("doc_id")
-                      .agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "duplicate-verdicts")
+    row = "row_id"
+    while row in documents.columns:
+        row = "_" + row
+    told = _told_apart(documents, row)
+    verdicts = stored(near_duplicates(told.select(F.col(row).alias("doc_id"), "text"), width).where("doc_id is not null")
+                      .groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "duplicate-verdicts")
     # Most documents are alone in their group; only the others are moved.
     marked = verdicts.where("not kept or n > 1")
-    others, alone = split_by_filter(documents, "doc_id", marked, "doc_id")
-    left = others.join(verdicts.where("not kept").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
-    return alone.union(left.dropDuplicates(["doc_id"]))
+    others, alone = split_by_filter(told, row, marked, "doc_id")
+    dropped = verdicts.where("not kept").select(F.col("doc_id").alias(row))
+    return alone.union(others.join(dropped, row, "left_anti").select(told.columns).dropDuplicates([row])).drop(row)

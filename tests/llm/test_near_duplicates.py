@@ -59,6 +59,15 @@ def test_one_row_of_each_group_stays(spark, documents, prose):
     assert nd.one_of_each(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_of_one_id_stay(documents, prose):
+    texts = [(5, prose(1, 60)), (5, prose(2, 60)), (5, prose(2, 60)), (7, prose(1, 60)), (3, prose(2, 60) + " x"), (8, prose(3, 60))]
+    docs = documents(texts).selectExpr("*", "'mine' as block", "1 as lane0", "2 as _lane3", "3 as row_id", "4 as kept")
+    out = nd.one_of_each(docs)
+    assert out.columns == docs.columns
+    kept = [r.text for r in out.collect()]
+    assert len(kept) == 3 and sum(t == prose(1, 60) for t in kept) == sum(t.startswith(prose(2, 60)) for t in kept) == 1
+
+
 def test_shared_minima_and_maxima_estimate_the_similarity():
     rng = np.random.default_rng(3)
     x = rng.integers(0, 2**63, 1200, dtype=np.uint64)
