@@ -19,7 +19,7 @@ def test_shards_are_even_and_positions_gapless(documents, prose):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
-def test_rebalancing_moves_few_slots(spark, tmp_path):
+def test_rebalancing_moves_few_bytes(spark, tmp_path):
     sizes = spark.range(sharding.SLOTS).selectExpr("cast(id as int) as slot", "1L as rows", "100 + id % 50 as bytes")
     first = sharding.rebalance(sizes, 8)
     path = str(tmp_path / "map")
@@ -29,7 +29,8 @@ def test_rebalancing_moves_few_slots(spark, tmp_path):
     new = {r.slot: r.shard for r in sharding.load_map(spark, path).collect()}
     assert len(old) == len(new) == sharding.SLOTS and set(new.values()) == set(range(9))
     moved = [s for s in old if old[s] != new[s]]
-    assert len(moved) < 1.2 * sharding.SLOTS / 9
+    size = {r.slot: r.bytes for r in sizes.collect()}
+    assert sum(size[s] for s in moved) < 1.02 * sum(size.values()) / 9
     assert sum(new[s] == 8 for s in moved) > 0.95 * len(moved)
     fewer = {r.slot: r.shard for r in sharding.rebalance(sizes, 7, sharding.load_map(spark, path)).collect()}
     assert set(fewer.values()) == set(range(7))
