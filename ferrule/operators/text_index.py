@@ -114,23 +114,3 @@ def page_entries(post: DataFrame) -> DataFrame:
     """``(doc_id, entries array<struct<term, positions>>)`` ordered by term."""
     return post.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("term", "positions"))).alias("entries"))
-
-
-def merge_pages(old_postings: DataFrame, old_stats: DataFrame,
-                new_docs: DataFrame, stop_words=STOP_WORDS, plurals=PLURALS):
-    """Upsert a batch of documents into a stored index without re-reading old pages.
-
-    Old postings and statistics of every doc_id in the batch are removed (an
-    anti join on doc_id), then the batch's own postings and statistics are added.
-    The batch must hold each doc_id once. Returns ``(postings, stats)``.
-    """
-    batch_ids = new_docs.select("doc_id")
-    new_post = page_index(term_occurrences(new_docs, stop_words, plurals))
-    new_stats = document_lengths(new_docs)
-    kept_post = old_postings.join(batch_ids, "doc_id", "left_anti")
-    kept_stats = old_stats.join(batch_ids, "doc_id", "left_anti")
-    merged_post = kept_post.select("term", "doc_id", "positions").unionByName(
-        new_post.select("term", "doc_id", "positions"))
-    merged_stats = kept_stats.select("doc_id", "total_words").unionByName(
-        new_stats.select("doc_id", "total_words"))
-    return merged_post, merged_stats

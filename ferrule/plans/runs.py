@@ -19,6 +19,7 @@ from ferrule.operators import text_index as ti
 from ferrule.plans import clustering as cp
 from ferrule.plans import graph as gp
 from ferrule.plans import search as sp
+from ferrule.plans.index_store import IndexStore
 from ferrule.plans.store import children, committed, write_once
 from ferrule.plans.tables import table
 from ferrule.session import work_dir
@@ -77,67 +78,14 @@ def search_engine_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     return answers.orderBy("seq")
 
 
-class IndexStore:
-    """A stored index (flat postings and page statistics) updated batch by batch.
-
-    Each upsert writes a new version folder ``v<N>`` holding the merged tables:
-    the old rows of every doc_id in the batch are dropped and the batch's rows
-    added, without tokenizing old pages again. A version counts once its
-    ``stats`` table is committed, so an interrupted upsert is redone. Passing
-    the batch number as ``version`` makes a replayed batch a no-op.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def versions(self) -> list[int]:
-        out = []
-        for name in children(self.spark, self.path):
-            if name.startswith("v") and name[1:].isdigit() and committed(
-                    self.spark, f"{self.path}/{name}/stats"):
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def current(self):
-        vs = self.versions()
-        if not vs:
-            return None, None, -1
-        v = vs[-1]
-        return (self.spark.read.parquet(f"{self.path}/v{v}/postings"),
-                self.spark.read.parquet(f"{self.path}/v{v}/stats"), v)
-
-    def upsert(self, docs: DataFrame, version: int | None = None) -> int:
-        post, stats, v = self.current()
-        new_v = v + 1 if version is None else version
-        if version is not None and new_v <= v:
-            return v
-        if post is None:
-            post = self.spark.createDataFrame([], "term string, doc_id string, positions array<int>")
-            stats = self.spark.createDataFrame([], "doc_id string, total_words int")
-        merged_post, merged_stats = ti.merge_pages(post, stats, docs)
-        base = f"{self.path}/v{new_v}"
-        merged_post.repartitionByRange(_parts(self.spark), "term").sortWithinPartitions(
-            "term", "doc_id").write.mode("overwrite").parquet(f"{base}/postings")
-        merged_stats.write.mode("overwrite").parquet(f"{base}/stats")
-        return new_v
-
-
-def _parts(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def page_index_append(spark: SparkSession, stored_docs: DataFrame, batches: list[DataFrame],
                       out_dir: str | None = None) -> DataFrame:
-    """Build an index from ``stored_docs`` and upsert each batch into it; returns
-    the merged flat postings ``(term, doc_id, positions)``."""
+    """Build an index from ``stored_docs`` and add each batch to it as a segment; returns
+    the flat postings ``(term, doc_id, positions)`` of all pages as last sent."""
     store = IndexStore(spark, _out(spark, "page_index", out_dir))
-    if not store.versions():
-        store.upsert(stored_docs, version=0)
-    for i, batch in enumerate(batches, start=1):
-        store.upsert(batch, version=i)
-    post, _, _ = store.current()
-    return post.select("term", "doc_id", "positions")
+    for i, batch in enumerate([stored_docs, *batches]):
+        store.upsert(batch, i)
+    return store.postings()
 
 
 # ------------------------------------------------------------------ graph

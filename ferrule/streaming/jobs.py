@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ferrule.operators import replay as rp
 from ferrule.operators import text_index as ti
-from ferrule.plans.runs import IndexStore
+from ferrule.plans.index_store import IndexStore
 from ferrule.plans.store import children, committed, write_once
 from ferrule.session import work_dir
 from ferrule.sources.actions import parse_actions
@@ -23,6 +23,8 @@ from ferrule.sources.pages import pages_from_table
 
 EDGE_SCHEMA = "line_no bigint, line string"
 ACTION_SCHEMA = "seq bigint, line string, logged_at timestamp, client_id bigint"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PAGE_SCHEMA = "page_name string, body string, n_bytes bigint, fetched_at timestamp"
 
 
@@ -61,7 +63,8 @@ def edge_stream_dedup(spark: SparkSession, source: str, pattern: str = "*.parque
     Two queries share the source: one appends bad lines to ``quarantine``, the
     other drops repeated edges with Streaming's keyed state (each key is
     emitted the first time it is seen, whichever batch it arrives in) and
-    appends them to ``edges``. Both use the exactly-once file sink.
+    appends them to ``edges``. Both use the exactly-once file sink. The keys of all
+    edges so far lie in RocksDB files, not in the executors' memory.
     """
     out = (out_dir or work_dir(spark, "edge_stream_dedup")).rstrip("/")
     tagged = classify_edge_lines(_reader(spark, EDGE_SCHEMA, source, pattern, files_per_batch))
@@ -69,11 +72,17 @@ def edge_stream_dedup(spark: SparkSession, source: str, pattern: str = "*.parque
            .writeStream.format("parquet").option("path", f"{out}/quarantine")
            .option("checkpointLocation", f"{out}/_ckpt_quarantine")
            .trigger(availableNow=True).start())
-    edges = (tagged.filter(F.col("status") == "edge").select("src", "dst")
-             .dropDuplicates(["src", "dst"])
-             .writeStream.format("parquet").option("path", f"{out}/edges")
-             .option("checkpointLocation", f"{out}/_ckpt_edges")
-             .trigger(availableNow=True).start())
+    distinct = (tagged.filter(F.col("status") == "edge").select("src", "dst")
+                .dropDuplicates(["src", "dst"])
+                .writeStream.format("parquet").option("path", f"{out}/edges")
+                .option("checkpointLocation", f"{out}/_ckpt_edges")
+                .trigger(availableNow=True))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        edges = distinct.start()                          # a query keeps the settings it started with
+    finally:
+        spark.conf.set(STATE_STORE, before)
     _run(bad)
     _run(edges)
     return spark.read.parquet(f"{out}/edges")
@@ -86,9 +95,9 @@ def page_stream_indexing(spark: SparkSession, source: str, pattern: str = "*.par
                          files_per_batch: int | None = None) -> DataFrame:
     """Keep a stored index current while page files stream in.
 
-    Each micro-batch is upserted into an ``IndexStore`` as version ``batch_id +
-    1``: a page arriving again replaces its old postings and statistics. A
-    replayed batch finds its version committed and changes nothing.
+    Each micro-batch becomes a segment of an ``IndexStore``: a page arriving again
+    replaces its old postings and statistics. A replayed batch finds its segment
+    committed and changes nothing.
     """
     out = (out_dir or work_dir(spark, "page_stream_indexing")).rstrip("/")
     store = IndexStore(spark, f"{out}/index")
@@ -97,16 +106,13 @@ def page_stream_indexing(spark: SparkSession, source: str, pattern: str = "*.par
         # A page may be re-sent within one batch; the latest fetch wins.
         latest = (batch.groupBy("page_name")
                   .agg(F.max_by("body", F.struct("fetched_at", "body")).alias("body")))
-        store.upsert(pages_from_table(latest), version=batch_id + 1)
+        store.upsert(pages_from_table(latest), batch_id + 1)
 
     q = (_reader(spark, PAGE_SCHEMA, source, pattern, files_per_batch).writeStream
          .foreachBatch(upsert).option("checkpointLocation", f"{out}/_ckpt")
          .trigger(availableNow=True).start())
     _run(q)
-    post, _, _ = store.current()
-    if post is None:
-        return spark.createDataFrame([], "term string, doc_id string, positions array<int>")
-    return post.select("term", "doc_id", "positions")
+    return store.postings()
 
 
 # ------------------------------------------------------------------ command log

@@ -5,6 +5,7 @@ import pytest
 
 from ferrule.plans import graph as gp
 from ferrule.plans import search as sp
+from ferrule.plans.index_store import IndexStore
 from ferrule.streaming import jobs
 
 
@@ -45,32 +46,37 @@ def test_replay_stream_with_late_rows_and_restart(spark, data_root, tmp_path):
     assert _rows(final, ["seq", "message"]) == _rows(want, ["seq", "message"])
 
 
-def test_edge_stream_keeps_each_edge_once(spark, data_root, tmp_path):
-    tables = f"{data_root}/sf0.01"
-    src = tmp_path / "in"
+def test_edge_stream_keeps_each_edge_once_after_a_restart(spark, data_root, tmp_path):
+    tables, src, out = f"{data_root}/sf0.01", tmp_path / "in", str(tmp_path / "out")
     src.mkdir()
-    _split(f"{tables}/edge_text.parquet", src, "edges", 3, [2, 0, 1])
-    got = jobs.edge_stream_dedup(spark, str(src), "edges-*.parquet", str(tmp_path / "out"), files_per_batch=1)
+    names = _split(f"{tables}/edge_text.parquet", src, "edges", 3, [2, 0, 1])
+    (src / names[2]).rename(tmp_path / names[2])
+    first = jobs.edge_stream_dedup(spark, str(src), "edges-*.parquet", out, files_per_batch=1).count()
+    (tmp_path / names[2]).rename(src / names[2])
+    got = jobs.edge_stream_dedup(spark, str(src), "edges-*.parquet", out, files_per_batch=1)
     want = gp.distinct_edges(spark, tables)
-    assert _rows(got, ["src", "dst"]) == _rows(want, ["src", "dst"])
+    assert 0 < first < got.count() and _rows(got, ["src", "dst"]) == _rows(want, ["src", "dst"])
+    assert _rows(spark.read.parquet(f"{out}/quarantine"), ["line_no"]) == _rows(gp.edge_list_quarantine(spark, tables), ["line_no"])
 
 
-def test_page_stream_replaces_resent_pages(spark, data_root, tmp_path):
-    tables = f"{data_root}/sf0.001"
-    src = tmp_path / "in"
+def test_page_stream_replaces_resent_pages_after_a_restart(spark, data_root, tmp_path):
+    tables, src, out = f"{data_root}/sf0.001", tmp_path / "in", str(tmp_path / "out")
     src.mkdir()
     _split(f"{tables}/page_file.parquet", src, "pages", 2, [0, 1])
+    jobs.page_stream_indexing(spark, str(src), "pages-*.parquet", out, files_per_batch=1)
     table = pq.read_table(f"{tables}/page_file.parquet")
     # A later file re-sends the first page with a made-up new body.
     resent = table.slice(0, 1).set_column(1, "body", [["replacement text only"]])
     pq.write_table(resent, f"{src}/pages-99.parquet")
-    got = jobs.page_stream_indexing(spark, str(src), "pages-*.parquet", str(tmp_path / "out"), files_per_batch=1)
+    got = jobs.page_stream_indexing(spark, str(src), "pages-*.parquet", out, files_per_batch=1)
     name = table.column("page_name")[0].as_py()
     rows = [r for r in got.collect() if r.doc_id == name]
     assert sorted(r.term for r in rows) == ["only", "replacement", "text"]
     others = [r for r in got.collect() if r.doc_id != name]
     want = [r for r in sp.page_index(spark, tables).collect() if r.doc_id != name]
     assert _rows_plain(others) == _rows_plain(want)
+    lengths = {r.doc_id: r.total_words for r in IndexStore(spark, f"{out}/index").page_stats().collect()}
+    assert lengths == {r.doc_id: r.total_words for r in sp.document_lengths(spark, tables).collect()} | {name: 3}
 
 
 def _rows_plain(rows):

@@ -156,26 +156,6 @@ def test_page_visibility_counts_repeated_adds(spark, docs):
     assert got == {"beta": (True, 1, 2), "alpha": (True, 2, 4), "omega": (False, 1, None)}
 
 
-def test_merge_replaces_pages_and_batches_compose(spark, docs):
-    old = docs.filter("doc_id in ('alpha', 'gamma')")
-    post0 = ti.page_index(ti.term_occurrences(old)).select("term", "doc_id", "positions")
-    stats0 = ti.document_lengths(old)
-    # Made-up replacement text for alpha.
-    b1 = spark.createDataFrame([("alpha", "new words only"), ("beta", PAGES[1][1])],
-                               "doc_id string, text string")
-    b2 = spark.createDataFrame([("delta", "")], "doc_id string, text string")
-    p1, s1 = ti.merge_pages(post0, stats0, b1)
-    p2, s2 = ti.merge_pages(p1, s1, b2)
-    final = spark.createDataFrame([("alpha", "new words only"), PAGES[1], PAGES[2], PAGES[3]],
-                                  "doc_id string, text string")
-    want = ti.page_index(ti.term_occurrences(final)).select("term", "doc_id", "positions")
-    assert sorted(map(tuple, p2.collect())) == sorted(map(tuple, want.collect()))
-    assert sorted(map(tuple, s2.collect())) == sorted(map(tuple, ti.document_lengths(final).collect()))
-    both = b1.unionByName(b2)
-    p_once, _ = ti.merge_pages(post0, stats0, both)
-    assert sorted(map(tuple, p_once.collect())) == sorted(map(tuple, p2.collect()))
-
-
 def test_tfidf_top_pages_of_a_term_in_most_pages(spark):
     # Made-up pages: "hot" is in 300 of 310 pages with a few distinct lengths,
     # so many pages tie on score and the bucketed cut must keep the exact top k.
