@@ -11,6 +11,9 @@ PageRank (rank flows from src to dst):
             + (1 - beta) / n + beta * D / n
 
 where D is the previous round's rank held by nodes with no out-edges.
+
+Edges may have a column ``graph``. Each graph then has its own nodes, degrees and sink
+mass, and PageRank ranks all of them in the same rounds.
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ferrule.operators.hot_keys import bucketed_join, MOST_HOT_KEYS
 from ferrule.session import ensure_checkpoint_dir, fixed_plans
@@ -28,9 +32,14 @@ from ferrule.session import ensure_checkpoint_dir, fixed_plans
 EDGES_PER_BUCKET = 1 << 20
 
 
+def by_graph(df: DataFrame) -> list[str]:
+    """The column that tells graphs apart, if there is one."""
+    return ["graph"] if "graph" in df.columns else []
+
+
 def distinct_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst)``: repeated directed edges collapsed; self-loops kept."""
-    return edges.select("src", "dst").distinct()
+    return edges.select(*by_graph(edges), "src", "dst").distinct()
 
 
 def graph_vertices(dedup: DataFrame) -> DataFrame:
@@ -48,10 +57,11 @@ def in_degrees(dedup: DataFrame) -> DataFrame:
 
 def vertex_degrees(dedup: DataFrame) -> DataFrame:
     """``(node, out_degree, in_degree)`` for every node, in one aggregation."""
-    ends = dedup.select(F.explode(F.array(
+    by = by_graph(dedup)
+    ends = dedup.select(*by, F.explode(F.array(
         F.struct(F.col("src").alias("node"), F.lit(1).alias("o"), F.lit(0).alias("i")),
         F.struct(F.col("dst").alias("node"), F.lit(0).alias("o"), F.lit(1).alias("i")))).alias("e"))
-    return (ends.groupBy(F.col("e.node").alias("node"))
+    return (ends.groupBy(*by, F.col("e.node").alias("node"))
             .agg(F.sum("e.o").cast("long").alias("out_degree"),
                  F.sum("e.i").cast("long").alias("in_degree")))
 
@@ -98,7 +108,8 @@ def rank_contributions(dedup: DataFrame, beta: float = 0.8,
     deg = out_degrees(dedup).withColumnRenamed("node", "src")
     n = _node_count(dedup)
     share = F.lit(beta) * (F.lit(1.0) / F.col("n")) / F.col("out_degree")
-    return (bucketed_join(dedup, deg, "src", "dst", edges_per_bucket).crossJoin(F.broadcast(n))
+    counts = deg.withColumnRenamed("out_degree", "_n")
+    return (bucketed_join(dedup, deg, "src", "dst", edges_per_bucket, counts).crossJoin(F.broadcast(n))
             .groupBy(F.col("dst").alias("node")).agg(F.sum(share).alias("contrib")))
 
 
@@ -123,6 +134,7 @@ class RoundStats:
     total: float
     top_node: int | None
     top_rank: float | None
+    graph: str | None = None
 
 
 @dataclass
@@ -169,32 +181,36 @@ class PageRank:
         # Degrees and the edge layout both read the distinct edges; keep them
         # while the two tables are built.
         dedup = dedup.persist(storage)
-        deg = vertex_degrees(dedup).select("node", "out_degree").persist(storage)
-        row = deg.agg(F.count("*").alias("n"), F.max("out_degree").alias("most"),
-                      F.sum("out_degree").alias("e")).collect()[0]
-        self.n = int(row["n"])
-        bucket = max(edges_per_bucket, -(-int(row["e"] or 0) // MOST_HOT_KEYS))
+        self.by = by_graph(dedup)
+        deg = vertex_degrees(dedup).select(*self.by, "node", "out_degree").persist(storage)
+        # One row per graph.
+        sizes = deg.groupBy(*self.by).agg(F.count("*").alias("n"), F.max("out_degree").alias("most"),
+                                          F.sum("out_degree").alias("e")).collect()
+        self.sizes = {r["graph"] if self.by else None: int(r["n"]) for r in sizes}
+        self.n = sum(self.sizes.values())
+        n_edges = sum(int(r["e"] or 0) for r in sizes)
+        bucket = max(edges_per_bucket, -(-n_edges // MOST_HOT_KEYS))
         buckets = F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(bucket))).cast("int")
         # Enough partitions for every core, and about edges_per_partition edges each.
         self.parts = partitions or max(self.spark.sparkContext.defaultParallelism,
-                                       -(-int(row["e"] or 0) // edges_per_partition))
-        self.vertices = self._pin(deg.withColumn("nb", buckets), "node")
+                                       -(-n_edges // edges_per_partition))
+        self.vertices = self._pin(deg.withColumn("nb", buckets), *self.by, "node")
         deg.unpersist()
         # Salt only when some source has more edges than one bucket holds.
-        self.salted = (row["most"] or 0) > bucket
+        self.salted = any((r["most"] or 0) > bucket for r in sizes)
         w = self.vertices.filter(F.col("out_degree") > 0).select(
-            F.col("node").alias("src"), "nb", (F.lit(1.0) / F.col("out_degree")).alias("w"))
+            *self.by, F.col("node").alias("src"), "nb", (F.lit(1.0) / F.col("out_degree")).alias("w"))
         if self.salted:
             # At most MOST_HOT_KEYS sources have several buckets. Their list salts the
             # edges before these meet the weights, so no source fills one task.
-            hubs = F.broadcast(w.filter(F.col("nb") > 1).select("src", "nb"))
+            hubs = F.broadcast(w.filter(F.col("nb") > 1).select(*self.by, "src", "nb"))
             salt = F.pmod(F.xxhash64("dst"), F.coalesce("nb", F.lit(1))).cast("int")
-            dealt = dedup.join(hubs, "src", "left").select("src", salt.alias("salt"), "dst")
-            repeated = w.select("src", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"), "w")
-            self.edges = self._pin(dealt.join(repeated, ["src", "salt"]), "src", "salt")
+            dealt = dedup.join(hubs, [*self.by, "src"], "left").select(*self.by, "src", salt.alias("salt"), "dst")
+            repeated = w.select(*self.by, "src", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"), "w")
+            self.edges = self._pin(dealt.join(repeated, [*self.by, "src", "salt"]), *self.by, "src", "salt")
         else:
             # Hashed like the rank table (by node), so the join moves nothing.
-            self.edges = self._pin(dedup.join(w.select("src", "w"), "src"), "src")
+            self.edges = self._pin(dedup.join(w.select(*self.by, "src", "w"), [*self.by, "src"]), *self.by, "src")
         dedup.unpersist()
 
     def _pin(self, df: DataFrame, *keys: str) -> DataFrame:
@@ -213,8 +229,18 @@ class PageRank:
             cut.count()
         return cut
 
-    def _round_frame(self, ranks: DataFrame, base: float) -> DataFrame:
-        """The next rank table ``(node, out_degree, nb, rank)`` from ``ranks``.
+    def _with_scalar(self, rows: DataFrame, values: dict) -> tuple[DataFrame, Column]:
+        """``rows`` and a column holding the number that ``values`` gives their graph."""
+        if not self.by:
+            return rows, F.lit(values[None])
+        # As many rows as there are graphs.
+        known = self.spark.createDataFrame(list(values.items()), StructType(
+            [self.vertices.schema["graph"], StructField("scalar", DoubleType())]))
+        return rows.join(F.broadcast(known), "graph"), F.col("scalar")
+
+    def _round_frame(self, ranks: DataFrame, base: dict) -> DataFrame:
+        """The next rank table ``(node, out_degree, nb, rank)`` from ``ranks``; ``base`` is
+        what every node of a graph gets.
 
         Rank tables are hash-partitioned by node like the vertex table, so the
         final join with the vertices moves nothing; without salting, neither
@@ -222,37 +248,36 @@ class PageRank:
         """
         senders = ranks.filter(F.col("out_degree") > 0)
         if self.salted:
-            spread = (senders.select(F.col("node").alias("src"),
+            spread = (senders.select(*self.by, F.col("node").alias("src"),
                                      F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"),
                                      "rank")
-                      .repartition(self.parts, "src", "salt"))
-            keys = ["src", "salt"]
+                      .repartition(self.parts, *self.by, "src", "salt"))
+            keys = [*self.by, "src", "salt"]
         else:
-            spread = senders.select(F.col("node").alias("src"), "rank")
-            keys = ["src"]
+            spread = senders.select(*self.by, F.col("node").alias("src"), "rank")
+            keys = [*self.by, "src"]
         # Hash join on co-partitioned sides: the edge table is neither moved nor
         # sorted; only the (smaller) rank side is hashed per task.
         summed = (self.edges.join(spread.hint("shuffle_hash"), keys)
-                  .groupBy(F.col("dst").alias("node"))
+                  .groupBy(*self.by, F.col("dst").alias("node"))
                   .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        return (self.vertices.join(summed.hint("shuffle_hash"), "node", "left")
-                .select("node", "out_degree", "nb",
-                        (F.lit(self.beta) * F.coalesce("c", F.lit(0.0)) + F.lit(base)).alias("rank")))
+        rows, share = self._with_scalar(self.vertices.join(summed.hint("shuffle_hash"), [*self.by, "node"], "left"), base)
+        return rows.select(*self.by, "node", "out_degree", "nb",
+                           (F.lit(self.beta) * F.coalesce("c", F.lit(0.0)) + share).alias("rank"))
 
-    def _measure(self, ranks: DataFrame, rnd: int) -> RoundStats:
-        row = ranks.agg(
+    def _measure(self, ranks: DataFrame, rnd: int) -> list[RoundStats]:
+        """The round's scalars, one row per graph."""
+        rows = ranks.groupBy(*self.by).agg(
             F.sum(F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("d"),
             F.sum("rank").alias("t"),
             F.max_by(F.struct("node", "rank"), F.struct("rank", -F.col("node"))).alias("top"),
-        ).collect()[0]
-        top = row["top"]
-        return RoundStats(rnd, float(row["d"] or 0.0), float(row["t"] or 0.0),
-                          None if top is None else top["node"],
-                          None if top is None else top["rank"])
+        ).collect()
+        return [RoundStats(rnd, float(r["d"] or 0.0), float(r["t"] or 0.0), r["top"] and r["top"]["node"],
+                           r["top"] and r["top"]["rank"], r["graph"] if self.by else None) for r in rows]
 
     def initial(self) -> DataFrame:
-        return self.vertices.select("node", "out_degree", "nb",
-                                    F.lit(1.0 / self.n if self.n else 0.0).alias("rank"))
+        rows, rank = self._with_scalar(self.vertices, {g: 1.0 / max(1, n) for g, n in self.sizes.items()})
+        return rows.select(*self.by, "node", "out_degree", "nb", rank.alias("rank"))
 
     def run(self, rounds: int = 40, snapshot_rounds=(), start: DataFrame | None = None,
             start_round: int = 0, on_round=None, history=None) -> PageRankResult:
@@ -265,7 +290,7 @@ class PageRank:
         ``snapshot_rounds`` stay available in the result.
         """
         if self.n == 0:
-            empty = self.vertices.select("node", F.lit(0.0).alias("rank"))
+            empty = self.vertices.select(*self.by, "node", F.lit(0.0).alias("rank"))
             return PageRankResult(empty, 0)
         with fixed_plans(self.spark, self.parts):
             return self._run(rounds, snapshot_rounds, start, start_round, on_round, history)
@@ -276,10 +301,10 @@ class PageRank:
         stats = self._measure(prev, start_round)
         history, snaps, prev_round = list(history or []), {}, start_round
         for rnd in range(start_round + 1, rounds + 1):
-            base = (1.0 - self.beta) / self.n + self.beta * stats.dangling / self.n
+            base = {s.graph: (1.0 - self.beta + self.beta * s.dangling) / self.sizes[s.graph] for s in stats}
             ranks = self._round_frame(prev, base).persist(self.storage)
             stats = self._measure(ranks, rnd)
-            history.append(stats)
+            history += stats
             stored = on_round(rnd, ranks, history) if on_round is not None else None
             if stored is not None:
                 ranks.unpersist()
@@ -294,11 +319,11 @@ class PageRank:
                     cut = ranks.checkpoint(eager=True)
                     ranks.unpersist()
                     ranks = cut
-                snaps[rnd] = ranks.select("node", "rank")
+                snaps[rnd] = ranks.select(*self.by, "node", "rank")
             if prev_round not in keep:
                 prev.unpersist()
             prev, prev_round = ranks, rnd
-        return PageRankResult(prev.select("node", "rank"), self.n, history, snaps)
+        return PageRankResult(prev.select(*self.by, "node", "rank"), self.n, history, snaps)
 
     def release(self):
         self.edges.unpersist()
@@ -307,11 +332,17 @@ class PageRank:
 
 def top_bottom(ranks: DataFrame, k: int = 5) -> DataFrame:
     """``(side, place, node, rank)``: the k highest ranks descending and the k
-    lowest ascending, ties to the smaller node id."""
-    top = ranks.orderBy(F.desc("rank"), "node").limit(k).withColumn("side", F.lit("top"))
-    bot = ranks.orderBy("rank", "node").limit(k).withColumn("side", F.lit("bottom"))
-    # At most 2k rows remain; the windows below run over those only.
-    wt = Window.partitionBy("side").orderBy(
-        F.when(F.col("side") == "top", -F.col("rank")).otherwise(F.col("rank")), "node")
-    both = top.unionByName(bot)
-    return both.select("side", F.row_number().over(wt).cast("int").alias("place"), "node", "rank")
+    lowest ascending, ties to the smaller node id; so for each graph if there are several."""
+    by = by_graph(ranks)
+    sides = []
+    for side, order in (("top", F.desc("rank")), ("bottom", F.asc("rank"))):
+        if by:
+            # Spark cuts each task's rows to the first k per graph before they are moved.
+            place = F.row_number().over(Window.partitionBy(*by).orderBy(order, "node"))
+            first = ranks.withColumn("place", place).filter(F.col("place") <= k)
+        else:
+            # At most k rows remain for the window.
+            place = F.row_number().over(Window.orderBy(order, "node"))
+            first = ranks.orderBy(order, "node").limit(k).withColumn("place", place)
+        sides.append(first.select(*by, F.lit(side).alias("side"), F.col("place").cast("int").alias("place"), "node", "rank"))
+    return sides[0].unionByName(sides[1])

@@ -14,21 +14,29 @@ from pyspark.sql import functions as F
 MOST_HOT_KEYS = 100_000
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
-    """``(key, _buckets)`` of the keys with more rows than one bucket holds."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("_n"))
+def hot_keys(counts: DataFrame, key: str | list[str], rows_per_bucket: int) -> DataFrame:
+    """``(key, _buckets)`` of the keys with more rows than one bucket holds, from
+    ``counts``: the keys and their number of rows ``_n``."""
     size = counts.agg(F.greatest(F.lit(rows_per_bucket), F.ceil(F.sum("_n") / MOST_HOT_KEYS)).alias("_size"))
+    keys = [key] if isinstance(key, str) else key
     return (counts.crossJoin(F.broadcast(size)).filter("_n > _size")
-            .select(key, F.ceil(F.col("_n") / F.col("_size")).cast("int").alias("_buckets")))
+            .select(*keys, F.ceil(F.col("_n") / F.col("_size")).cast("int").alias("_buckets")))
 
 
-def bucketed_join(many: DataFrame, few: DataFrame, key: str, deal_by: str, rows_per_bucket: int) -> DataFrame:
-    """Inner join of ``many`` and ``few`` on ``key``; rows of ``many`` that share a
-    frequent key are dealt over buckets by the hash of ``deal_by``."""
-    hot = F.broadcast(hot_keys(many, key, rows_per_bucket))
+def bucketed_join(many: DataFrame, few: DataFrame, key: str | list[str], deal_by: str, rows_per_bucket: int,
+                  counts: DataFrame | None = None) -> DataFrame:
+    """Inner join of ``many`` and ``few`` on one or more key columns; rows of ``many`` that
+    share a frequent key are dealt over buckets by the hash of ``deal_by``.
+
+    ``counts`` may give the rows of ``many`` per key, as ``_n``, where they are known.
+    """
+    keys = [key] if isinstance(key, str) else key
+    if counts is None:
+        counts = many.groupBy(*keys).agg(F.count("*").alias("_n"))
+    hot = F.broadcast(hot_keys(counts, keys, rows_per_bucket))
     buckets = F.coalesce("_buckets", F.lit(1))
-    dealt = (many.join(hot, key, "left")
+    dealt = (many.join(hot, keys, "left")
              .withColumn("_bucket", F.pmod(F.xxhash64(deal_by), buckets).cast("int")).drop("_buckets"))
-    repeated = (few.join(hot, key, "left")
+    repeated = (few.join(hot, keys, "left")
                 .withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1))).drop("_buckets"))
-    return dealt.join(repeated, [key, "_bucket"]).drop("_bucket")
+    return dealt.join(repeated, [*keys, "_bucket"]).drop("_bucket")

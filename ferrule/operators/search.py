@@ -160,8 +160,9 @@ def tfidf(post: DataFrame, n_docs: DataFrame, lengths: DataFrame | None = None,
     """``(term, doc_id, score)`` for every posting: ``tf * idf``. Rows that already
     carry ``tf`` need no positions."""
     tf = post if "tf" in post.columns else term_frequency(post, lengths)
-    idf = inverse_document_frequency(post, n_docs).select("term", "idf")
-    return (bucketed_join(tf, idf, "term", "doc_id", pages_per_bucket)
+    idf = inverse_document_frequency(post, n_docs)
+    counts = idf.select("term", F.col("n_pages").alias("_n"))
+    return (bucketed_join(tf, idf.select("term", "idf"), "term", "doc_id", pages_per_bucket, counts)
             .select("term", "doc_id", (F.col("tf") * F.col("idf")).alias("score")))
 
 

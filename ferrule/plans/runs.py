@@ -23,7 +23,9 @@ from ferrule.plans.index_store import IndexStore
 from ferrule.plans.store import children, committed, write_once
 from ferrule.plans.tables import table
 from ferrule.session import work_dir
-from ferrule.sources.edges import edge_line_counts, parse_edges
+from ferrule.sources.actions import parse_actions
+from ferrule.sources.edges import classify_edge_lines, edge_line_counts
+from ferrule.sources.lines import read_numbered_files
 from ferrule.sources.pages import missing_pages
 from ferrule.sources.points import parse_points
 
@@ -78,6 +80,24 @@ def search_engine_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     return answers.orderBy("seq")
 
 
+def search_sessions_run(spark: SparkSession, commands_path: str, docs: DataFrame, out_dir: str | None = None,
+                        name: str = r"([^/]+)$") -> DataFrame:
+    """Answer every plain text command file under ``commands_path`` as a session of its own.
+
+    Returns ``(session, line_no, message)`` and stores it as ``answers``, each session in
+    line order. A session is named by what ``name`` finds in its file's path. The pages that
+    sessions can add are ``docs(doc_id, text)``.
+    """
+    out = _out(spark, "search_sessions", out_dir)
+    lines = read_numbered_files(spark, commands_path, name).withColumnRenamed("file", "session")
+    commands = write_once(parse_actions(lines, "line_no", keep=("session",)), f"{out}/commands")
+    postings = write_once(ti.postings(ti.term_occurrences(docs)), f"{out}/postings",
+                          range_by=["term"], sort_by=["term", "doc_id"])
+    answers = rp.replay_actions(commands, postings, docs.select("doc_id")).withColumnRenamed("seq", "line_no")
+    order = ["session", "line_no"]
+    return write_once(answers, f"{out}/answers", range_by=order, sort_by=order)
+
+
 def page_index_append(spark: SparkSession, stored_docs: DataFrame, batches: list[DataFrame],
                       out_dir: str | None = None) -> DataFrame:
     """Build an index from ``stored_docs`` and add each batch to it as a segment; returns
@@ -103,11 +123,7 @@ def pagerank_run(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     out = _out(spark, "pagerank_run", out_dir)
     if committed(spark, f"{out}/ranks"):
         return spark.read.parquet(f"{out}/ranks")
-    lines = ti.spread(table(spark, tables_dir, "edge_text"))
-    parsed = parse_edges(lines)
-    write_once(parsed.quarantine, f"{out}/quarantine")
-    write_once(edge_line_counts(parsed.classified), f"{out}/line_counts")
-    raw = write_once(parsed.edges, f"{out}/edges")
+    raw = load_edge_list(spark, tables_dir, out)
     dedup = g.distinct_edges(raw)
     write_once(g.graph_summary(raw, dedup), f"{out}/summary")
 
@@ -147,10 +163,46 @@ def load_edge_list(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Store the parsed ``edges (line_no, src, dst)``, repeats and self-loops kept, the
     ``quarantine`` of lines with bad ids, and ``line_counts`` by status; return the edges."""
     out = _out(spark, "load_edge_list", out_dir)
-    parsed = parse_edges(gp.edge_lines(spark, tables_dir))
-    write_once(parsed.quarantine, f"{out}/quarantine")
-    write_once(edge_line_counts(parsed.classified), f"{out}/line_counts")
-    return write_once(parsed.edges, f"{out}/edges")
+    return _store_edges(gp.edge_lines(spark, tables_dir), out)
+
+
+def _store_edges(lines: DataFrame, out: str) -> DataFrame:
+    """Parse ``lines`` once for the edges, the quarantine and the counts."""
+    keep = tuple(g.by_graph(lines))
+    tagged = classify_edge_lines(lines, keep=keep).persist()
+    edges = write_once(tagged.filter("status = 'edge'").select(*keep, "line_no", "src", "dst"), f"{out}/edges")
+    write_once(tagged.filter("status = 'bad'").select(*keep, "line_no", "line"), f"{out}/quarantine")
+    write_once(edge_line_counts(tagged), f"{out}/line_counts")
+    tagged.unpersist()
+    return edges
+
+
+def pagerank_files_run(spark: SparkSession, edges_path: str, out_dir: str | None = None, rounds: int = 40,
+                       beta: float = 0.8, trace_rounds=(1, 5, 10, 20, 40), name: str = r"([^/]+)$") -> DataFrame:
+    """Rank the nodes of every plain text edge file under ``edges_path``, each a graph of its own.
+
+    Returns and stores ``ranks (graph, node, rank)``; a graph is named by what ``name`` finds
+    in its file's path. Also writes ``quarantine`` (bad lines with graph and text),
+    ``summary`` (nodes, distinct edges and sinks), ``trace`` (top node and total rank at
+    ``trace_rounds``) and ``top_bottom`` (the five highest and lowest nodes), each per graph.
+    All graphs go through the same rounds, so many small files cost no more jobs than one.
+    """
+    out = _out(spark, "pagerank_files", out_dir)
+    if committed(spark, f"{out}/ranks"):
+        return spark.read.parquet(f"{out}/ranks")
+    lines = read_numbered_files(spark, edges_path, name).withColumnRenamed("file", "graph")
+    pr = g.PageRank(g.distinct_edges(_store_edges(lines, out)), beta)
+    write_once(pr.vertices.groupBy("graph").agg(
+        F.count("*").alias("n_nodes"), F.sum("out_degree").alias("n_edges"),
+        F.count(F.when(F.col("out_degree") == 0, 1)).alias("n_sinks")), f"{out}/summary")
+    res = pr.run(rounds)
+    trace = [(s.graph, s.round, s.top_node, s.top_rank, s.total) for s in res.stats if s.round in trace_rounds]
+    write_once(spark.createDataFrame(trace, "graph string, round int, top_node bigint, top_rank double, total_rank double"),
+               f"{out}/trace")
+    write_once(g.top_bottom(res.ranks, 5), f"{out}/top_bottom")
+    ranks = write_once(res.ranks, f"{out}/ranks")
+    pr.release()
+    return ranks
 
 
 # ------------------------------------------------------------------ clustering
@@ -160,9 +212,12 @@ def load_point_file(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ``line_counts`` by status, blank lines included; return the points."""
     out = _out(spark, "load_point_file", out_dir)
     parsed = parse_points(ti.spread(table(spark, tables_dir, "vector_text")))
+    tagged = parsed.classified.persist()                  # parsed once for all three tables
+    points = write_once(parsed.points, f"{out}/points")
     write_once(parsed.quarantine, f"{out}/quarantine")
-    write_once(parsed.classified.groupBy("status").agg(F.count("*").alias("n")), f"{out}/line_counts")
-    return write_once(parsed.points, f"{out}/points")
+    write_once(tagged.groupBy("status").agg(F.count("*").alias("n")), f"{out}/line_counts")
+    tagged.unpersist()
+    return points
 
 
 def clustering_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -26,23 +26,24 @@ class ParsedEdges:
     classified: DataFrame   # line_no, line, status, src, dst
 
 
-def classify_edge_lines(lines: DataFrame, id_col: str = "line_no",
-                        line_col: str = "line") -> DataFrame:
-    """Tag each line ``edge``, ``blank``, ``comment``, ``short`` or ``bad``."""
-    staged = lines.select(F.col(id_col).alias("line_no"), F.col(line_col).alias("line"))
+def classify_edge_lines(lines: DataFrame, id_col: str = "line_no", line_col: str = "line",
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tag each line ``edge``, ``blank``, ``comment``, ``short`` or ``bad``. Columns named in
+    ``keep`` come first."""
+    staged = lines.select(*keep, F.col(id_col).alias("line_no"), F.col(line_col).alias("line"))
     body = strip_ws("line")
-    staged = bind(staged, ["line_no", "line"], _body=body)
-    staged = bind(staged, ["line_no", "line", "_body"], _f=ws_fields("_body"))
+    staged = bind(staged, [*keep, "line_no", "line"], _body=body)
+    staged = bind(staged, [*keep, "line_no", "line", "_body"], _f=ws_fields("_body"))
     first, second = F.get("_f", 0), F.get("_f", 1)
     src = F.when(first.rlike(INTEGER_PATTERN), first.try_cast("bigint"))
     dst = F.when(second.rlike(INTEGER_PATTERN), second.try_cast("bigint"))
-    staged = bind(staged, ["line_no", "line", "_body", "_f"], src=src, dst=dst)
+    staged = bind(staged, [*keep, "line_no", "line", "_body", "_f"], src=src, dst=dst)
     status = (F.when(F.coalesce(F.col("_body"), F.lit("")) == "", F.lit("blank"))
               .when(F.col("_body").startswith("#"), F.lit("comment"))
               .when(F.size("_f") < 2, F.lit("short"))
               .when(F.col("src").isNull() | F.col("dst").isNull(), F.lit("bad"))
               .otherwise(F.lit("edge")))
-    return staged.select("line_no", "line", status.alias("status"), "src", "dst")
+    return staged.select(*keep, "line_no", "line", status.alias("status"), "src", "dst")
 
 
 def parse_edges(lines: DataFrame, id_col: str = "line_no",

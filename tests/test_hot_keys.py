@@ -17,11 +17,13 @@ def test_bucketed_join_equals_a_plain_join(spark):
                                  "k string, i long")
     few = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("rare", "z"), (None, "n"), ("right", "r")],
                                 "k string, v string")
-    assert [(r.k, r._buckets) for r in hot_keys(many, "k", 7).collect()] == [("hot", 8)]
+    assert [(r.k, r._buckets) for r in hot_keys(many.groupBy("k").agg(F.count("*").alias("_n")), "k", 7).collect()] == [("hot", 8)]
     got = bucketed_join(many, few, "k", "i", 7)
     assert got.columns == ["k", "i", "v"]
     assert Counter(got.collect()) == Counter(many.join(few, "k").collect())
     assert bucketed_join(many.limit(0), few, "k", "i", 7).count() == 0
+    both = bucketed_join(many.withColumn("j", F.lit(1)), few.withColumn("j", F.lit(1)), ["j", "k"], "i", 7)
+    assert Counter(both.select("k", "i", "v").collect()) == Counter(many.join(few, "k").collect())
 
 
 def test_queries_and_scores_with_tiny_buckets(spark, data_root):
