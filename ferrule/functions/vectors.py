@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,16 +42,6 @@ def sq_dist(features: Column | str, center: Sequence[float]) -> Column:
     return acc
 
 
-def nearest(features: Column | str, centers: Sequence[Sequence[float]]) -> Column:
-    """``struct<d double, rank int>`` of the closest center (ranks from 1); ties go
-    to the lower rank because structs compare field by field."""
-    cands = [F.struct(sq_dist(features, c).alias("d"), F.lit(i + 1).alias("rank"))
-             for i, c in enumerate(centers)]
-    if len(cands) == 1:
-        return cands[0]
-    return F.least(*cands)
-
-
 # ------------------------------------------------------------------ many centers
 #
 # An unrolled expression per center is fine for one or two centers, but with
@@ -128,6 +119,29 @@ def running_min_udf(centers: Sequence[Sequence[float]]):
     return running_min
 
 
+def cluster_sums(centers: Sequence[Sequence[float]]):
+    """Function for ``mapInArrow`` over ``features``: for each nearest center that a task's
+    points have, ``center_rank``, their number, summed distance and summed coordinates."""
+    cs = np.asarray(centers, dtype=np.float64)
+
+    def run(batches):
+        n, cost, sums = np.zeros(len(cs), dtype=np.int64), np.zeros(len(cs)), np.zeros_like(cs)
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+                apart = distance_matrix(x, cs)
+                best = apart.argmin(axis=1)                          # the lowest rank of equally near ones
+                n += np.bincount(best, minlength=len(cs))
+                cost += np.bincount(best, apart[np.arange(len(x)), best], len(cs))
+                np.add.at(sums, best, x)
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used + 1, pa.int32()), pa.array(n[used]), pa.array(cost[used]), pa.array(list(sums[used]), pa.list_(pa.float64()))],
+            names=["center_rank", "n", "cost", "sums"])
+
+    return run
+
+
 # The kernels above travel to Python workers with the UDFs, so workers need not
 # have this package installed.
 try:

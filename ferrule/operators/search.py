@@ -21,7 +21,7 @@ QUERIES_PER_BUCKET = 2048
 PAGES_PER_BUCKET = 1 << 20
 
 
-def _asked(post: DataFrame, asked_terms: DataFrame) -> DataFrame:
+def asked_postings(post: DataFrame, asked_terms: DataFrame) -> DataFrame:
     """Postings restricted to the distinct asked terms."""
     return post.join(asked_terms.select("term").distinct(), "term", "left_semi")
 
@@ -37,7 +37,7 @@ def term_indexed(words: DataFrame, post: DataFrame, plurals=PLURALS) -> DataFram
     """``(word, term, indexed)`` for distinct typed words."""
     asked = words.select("word").distinct().select(
         "word", normalize_term("word", plurals).alias("term"))
-    present = _asked(post, asked).select("term").distinct().withColumn("_hit", F.lit(True))
+    present = asked_postings(post, asked).select("term").distinct().withColumn("_hit", F.lit(True))
     return (asked.join(present, "term", "left")
             .select("word", "term", F.coalesce("_hit", F.lit(False)).alias("indexed")))
 
@@ -58,7 +58,7 @@ def pages_with_word(words: DataFrame, post: DataFrame, plurals=PLURALS) -> DataF
     """``(word, n_pages, pages)``: sorted distinct pages holding each word's term."""
     asked = words.select("word").distinct().select(
         "word", normalize_term("word", plurals).alias("term"))
-    hits = (_asked(post, asked).groupBy("term")
+    hits = (asked_postings(post, asked).groupBy("term")
             .agg(F.sort_array(F.collect_set("doc_id")).alias("pages")))
     out = asked.join(hits, "term", "left").select(
         "word", F.coalesce("pages", F.array().cast("array<string>")).alias("pages"))
@@ -91,7 +91,7 @@ def pages_with_any(qterms: DataFrame, post: DataFrame,
                    queries_per_bucket: int = QUERIES_PER_BUCKET) -> DataFrame:
     """``(query_id, doc_id)`` where the page holds at least one of the query's terms."""
     q = qterms.select("query_id", "term").distinct()
-    pages = _asked(post, q).select("term", "doc_id")
+    pages = asked_postings(post, q).select("term", "doc_id")
     return (bucketed_join(q, pages, "term", "query_id", queries_per_bucket)
             .select("query_id", "doc_id").distinct())
 
@@ -105,7 +105,7 @@ def pages_with_all(qterms: DataFrame, post: DataFrame,
     holding a separator) is dropped before any page is listed.
     """
     q = qterms.select("query_id", "term").distinct()
-    pages = _asked(post, q).select("term", "doc_id")
+    pages = asked_postings(post, q).select("term", "doc_id")
     sizes = pages.groupBy("term").agg(F.count("*").alias("_n"))
     rarest = (q.join(sizes, "term", "left").groupBy("query_id")
               .agg(F.min_by("term", F.struct("_n", "term")).alias("_rarest"),
@@ -166,6 +166,23 @@ def tfidf(post: DataFrame, n_docs: DataFrame, lengths: DataFrame | None = None,
             .select("term", "doc_id", (F.col("tf") * F.col("idf")).alias("score")))
 
 
+def best_pages(scores: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` rows of the highest ``score`` per ``key``, ties by doc_id, numbered as ``rank``.
+
+    A common key holds most pages. They are first cut to the k best of each doc_id
+    bucket, so the final ranking sees at most ``TOP_K_BUCKETS * k`` rows per key.
+    """
+    order = [F.desc("score"), F.asc("doc_id")]
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(TOP_K_BUCKETS))
+    # Hashed by (key, bucket) explicitly: rows hashed by the key alone would also
+    # satisfy the first window and keep the whole key in one task.
+    partial = (scores.withColumn("_b", bucket).repartition(key, "_b")
+               .withColumn("_r", F.row_number().over(Window.partitionBy(key, "_b").orderBy(*order)))
+               .filter(F.col("_r") <= k))
+    return (partial.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("int"))
+            .filter(F.col("rank") <= k).drop("_b", "_r"))
+
+
 def tfidf_top_pages(words: DataFrame, post: DataFrame, n_docs: DataFrame, k: int = 10,
                     plurals=PLURALS) -> DataFrame:
     """``(word, rank, doc_id, score)``: the k best pages per asked word by TF-IDF,
@@ -173,21 +190,64 @@ def tfidf_top_pages(words: DataFrame, post: DataFrame, n_docs: DataFrame, k: int
     from the asked terms' full posting lists."""
     asked = words.select("word").distinct().select(
         "word", normalize_term("word", plurals).alias("term"))
-    scores = tfidf(_asked(post, asked), n_docs)
-    order = [F.desc("score"), F.asc("doc_id")]
-    # A common term holds most pages. Its pages are first cut to the k best of
-    # each doc_id bucket, so the final ranking per term sees at most
-    # TOP_K_BUCKETS * k rows, whatever the term's size.
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(TOP_K_BUCKETS))
-    # Hashed by (term, bucket) explicitly: rows hashed by term alone would also
-    # satisfy the first window and keep the whole term in one task.
-    partial = (scores.withColumn("_b", bucket).repartition("term", "_b")
-               .withColumn("_r", F.row_number().over(Window.partitionBy("term", "_b").orderBy(*order)))
-               .filter(F.col("_r") <= k))
-    top = (partial.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(*order)))
-           .filter(F.col("rank") <= k))
-    return (asked.join(top, "term")
-            .select("word", F.col("rank").cast("int").alias("rank"), "doc_id", "score"))
+    top = best_pages(tfidf(asked_postings(post, asked), n_docs), "term", k)
+    return asked.join(top, "term").select("word", "rank", "doc_id", "score")
+
+
+def tfidf_pair_scores(asks: DataFrame, post: DataFrame, n_docs: DataFrame, plurals=PLURALS) -> DataFrame:
+    """``(word, page, score)``: TF-IDF of each distinct asked word in the page asked with it,
+    0.0 for an unknown page or one without the word."""
+    asked = asks.select("word", "page").distinct().withColumn("term", normalize_term("word", plurals))
+    found = asked_postings(post, asked)
+    pairs = asked.select("term", F.col("page").alias("doc_id")).distinct()
+    tf = term_frequency(found).join(pairs, ["term", "doc_id"], "left_semi").withColumnRenamed("doc_id", "page")
+    scores = tf.join(inverse_document_frequency(found, n_docs), "term")
+    return (asked.join(scores, ["term", "page"], "left")
+            .select("word", "page", F.coalesce(F.col("tf") * F.col("idf"), F.lit(0.0)).alias("score")))
+
+
+def ranked_search(word_query: DataFrame, post: DataFrame, n_docs: DataFrame, k: int = 10, plurals=PLURALS,
+                  queries_per_bucket: int = QUERIES_PER_BUCKET) -> DataFrame:
+    """``(query_id, place, doc_id, score)``: the k best pages of each multi-word query.
+
+    A page's score is the sum of its TF-IDF over the query's distinct terms, rounded to
+    12 decimals, so that the order of adding can't decide between equal pages. In mode
+    ``all`` a page must hold every term, in mode ``any`` one of them.
+    """
+    terms = query_terms(word_query, plurals).select("query_id", "term").distinct()
+    need = terms.groupBy("query_id").agg(F.count("*").alias("_need")).join(word_query.select("query_id", "mode"), "query_id")
+    scores = tfidf(asked_postings(post, terms), n_docs)
+    summed = (bucketed_join(terms, scores, "term", "query_id", queries_per_bucket).groupBy("query_id", "doc_id")
+              .agg(F.round(F.sum("score"), 12).alias("score"), F.count("*").alias("_have")))
+    candidates = summed.join(need, "query_id").filter((F.col("mode") == "any") | (F.col("_have") == F.col("_need")))
+    return best_pages(candidates, "query_id", k).select("query_id", F.col("rank").alias("place"), "doc_id", "score")
+
+
+def phrase_search(qterms: DataFrame, post: DataFrame, queries_per_bucket: int = QUERIES_PER_BUCKET) -> DataFrame:
+    """``(query_id, doc_id, starts)``: pages where a query's terms stand next to each other in
+    order, and every position at which they start.
+
+    Only the pages of a query's rarest term are listed. Each further term's positions,
+    shifted by its place in the query, must meet the starts that the rarest term allows. A
+    query with a term that is in no page is dropped before any page is listed.
+    """
+    found = asked_postings(post, qterms)
+    sizes = found.groupBy("term").agg(F.sum(F.size("positions")).alias("_n"))
+    phrases = (qterms.join(sizes, "term", "left").groupBy("query_id")
+               .agg(F.min_by(F.struct("idx", "term"), F.struct("_n", "idx")).alias("_rarest"),
+                    F.collect_list(F.struct("idx", "term")).alias("_terms"), F.count("_n").alias("_known"))
+               .filter(F.col("_known") == F.size("_terms")))
+    shifted = F.transform("positions", lambda p: p - F.col("idx") + 1)
+    starts = (bucketed_join(phrases.select("query_id", "_rarest.term", "_rarest.idx", "_terms"),
+                            found.select("term", "doc_id", "positions"), "term", "query_id", queries_per_bucket)
+              .select("query_id", "doc_id", "_terms", F.filter(shifted, lambda s: s > 0).alias("starts")))
+    met = (starts.select("query_id", "doc_id", "starts", F.size("_terms").alias("_need"), F.inline("_terms"))
+           .join(found.select("term", "doc_id", "positions"), ["term", "doc_id"])
+           .select("query_id", "doc_id", "_need", F.array_intersect("starts", shifted).alias("_met")).filter(F.size("_met") > 0)
+           .groupBy("query_id", "doc_id", "_need").agg(F.collect_list("_met").alias("_all"))
+           .filter(F.size("_all") == F.col("_need")))
+    common = F.aggregate("_all", F.col("_all")[0], F.array_intersect)
+    return met.select("query_id", "doc_id", F.sort_array(common).alias("starts")).filter(F.size("starts") > 0)
 
 
 def top_terms(post: DataFrame, k: int = 100) -> DataFrame:

@@ -238,3 +238,24 @@ def clustering_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     results = write_once(spark.createDataFrame(rows, cp.RESULT_SCHEMA), f"{out}/results")
     pts.unpersist()
     return results
+
+
+def kmeans_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rounds: int = 20) -> DataFrame:
+    """Refine the k-means++ seeds for up to ``rounds`` rounds.
+
+    Returns and stores ``clusters (center_rank, n_points, center, objective)``. Also writes
+    ``assignment`` (each point's final cluster and distance) and ``objectives`` (the mean
+    distance under the seeds, round 0, and after every round).
+    """
+    out = _out(spark, "kmeans_run", out_dir)
+    if committed(spark, f"{out}/clusters"):
+        return spark.read.parquet(f"{out}/clusters")
+    pts = load_point_file(spark, tables_dir, out)
+    with cp.kept(pts):
+        result = cl.refine(pts, cl.kmeans_pp(pts, cp.K_SEEDS, cp.SEED).centers, rounds)
+        if result.centers:
+            write_once(cl.point_assignment(pts, result.centers), f"{out}/assignment")
+    write_once(spark.createDataFrame(list(enumerate(result.objective)), "round int, objective double"), f"{out}/objectives")
+    rows = [(c.rank, n, c.features, result.objective[-1]) for c, n in zip(result.centers, result.sizes)]
+    return write_once(spark.createDataFrame(rows, "center_rank int, n_points bigint, center array<double>, objective double"),
+                      f"{out}/clusters")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrule.functions.text import normalize_term
 from ferrule.operators import replay as rp
 from ferrule.operators import search as se
 from ferrule.operators import text_index as ti
@@ -45,6 +46,17 @@ def flat_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ti.postings(ti.term_occurrences(docs(spark, tables_dir)))
 
 
+def asked_postings(spark: SparkSession, tables_dir: str, words: DataFrame) -> DataFrame:
+    """Postings of the terms of ``words(word)``, with page lengths. They are stored, since
+    a lookup reads them several times and would tokenize all pages each time."""
+    terms = words.select(normalize_term("word").alias("term"))
+    return write_once(se.asked_postings(postings_with_totals(spark, tables_dir), terms), work_dir(spark, "asked-postings"))
+
+
+def _query_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "word_query").select(F.explode("words").alias("word"))
+
+
 def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of every page, numbered from 1, original case."""
     return ti.tokenize_corpus(docs(spark, tables_dir))
@@ -139,19 +151,31 @@ def replay_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pages_with_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OR query: pages with at least one of each query's words."""
     qt = se.query_terms(table(spark, tables_dir, "word_query"))
-    return se.pages_with_any(qt, flat_postings(spark, tables_dir))
+    return se.pages_with_any(qt, asked_postings(spark, tables_dir, qt))
 
 
 def pages_with_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AND query: pages with every one of each query's words."""
     qt = se.query_terms(table(spark, tables_dir, "word_query"))
-    return se.pages_with_all(qt, flat_postings(spark, tables_dir))
+    return se.pages_with_all(qt, asked_postings(spark, tables_dir, qt))
 
 
 def word_query_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each multi-word query answered by its own mode, as a sorted page list."""
     return se.word_query_answers(table(spark, tables_dir, "word_query"),
-                                 flat_postings(spark, tables_dir))
+                                 asked_postings(spark, tables_dir, _query_words(spark, tables_dir)))
+
+
+def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages where each query's words stand next to each other in order, and where."""
+    qt = se.query_terms(table(spark, tables_dir, "word_query"))
+    return se.phrase_search(qt, asked_postings(spark, tables_dir, qt))
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best pages of each multi-word query by the summed TF-IDF of its words."""
+    return se.ranked_search(table(spark, tables_dir, "word_query"),
+                            asked_postings(spark, tables_dir, _query_words(spark, tables_dir)), n_docs(spark, tables_dir))
 
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,8 +199,18 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best pages by TF-IDF for each word asked in the log."""
     words = actions(spark, tables_dir).filter(F.col("op") == "word").select("word")
-    return se.tfidf_top_pages(words, postings_with_totals(spark, tables_dir),
-                              n_docs(spark, tables_dir), 10)
+    return se.tfidf_top_pages(words, asked_postings(spark, tables_dir, words), n_docs(spark, tables_dir), 10)
+
+
+def tfidf_pair_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF of each word and page asked together in the log, 0 where there is no match."""
+    asks = actions(spark, tables_dir).filter(F.col("op") == "position").select("word", "page")
+    return se.tfidf_pair_scores(asks, asked_postings(spark, tables_dir, asks), n_docs(spark, tables_dir))
+
+
+def late_page_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each logged word query, the matching pages it found and those added too late."""
+    return rp.late_page_matches(actions(spark, tables_dir), flat_postings(spark, tables_dir), doc_ids(spark, tables_dir))
 
 
 def load_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,6 +214,24 @@ LEFT JOIN (SELECT query_id, doc_id, 'any' AS mode FROM any_hits
 GROUP BY q.query_id, q.mode
 """
 
+PHRASE_SEARCH_SQL = _with(_BASE) + f"""
+SELECT query_id, doc_id, list(start ORDER BY start)::INTEGER[] AS starts
+FROM (SELECT q.query_id, o.doc_id, o.pos - q.idx + 1 AS start, q.n
+      FROM (SELECT query_id, n, idx, {_norm('word')} AS term
+            FROM (SELECT query_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS idx
+                  FROM word_query)) q
+      JOIN occ o ON o.term = q.term
+      GROUP BY q.query_id, o.doc_id, o.pos - q.idx, q.n HAVING count(*) = q.n)
+GROUP BY query_id, doc_id
+"""
+
+LATE_PAGE_MATCHES_SQL = _with(_BASE, _ACTIONS, _REPLAY) + f"""
+SELECT a.seq, a.word, count(*) FILTER (WHERE v.first_seq < a.seq) AS n_found,
+       count(*) FILTER (WHERE v.first_seq > a.seq) AS n_missed
+FROM actions a LEFT JOIN post p ON p.term = {_norm('a.word')} LEFT JOIN vis v ON v.page = p.doc_id
+WHERE a.op = 'word' GROUP BY a.seq, a.word
+"""
+
 TERM_FREQUENCY_SQL = _with(_BASE) + """
 SELECT p.term, p.doc_id, len(p.positions)::DOUBLE / l.total_words AS tf
 FROM post p JOIN lengths l USING (doc_id)
@@ -243,6 +261,25 @@ FROM (SELECT w.word, s.doc_id, s.score,
 WHERE rank <= 10
 """
 
+TFIDF_PAIR_SCORES_SQL = _with(_BASE, _ACTIONS, _SCORES) + f"""
+SELECT a.word, a.page, coalesce(s.score, 0.0) AS score
+FROM (SELECT DISTINCT word, page, {_norm('word')} AS term FROM actions WHERE op = 'position') a
+LEFT JOIN scores s ON s.term = a.term AND s.doc_id = a.page
+"""
+
+RANKED_SEARCH_SQL = _with(_BASE, _QUERY_TERMS, _SCORES) + """
+SELECT query_id, place::INTEGER AS place, doc_id, score
+FROM (SELECT query_id, doc_id, score,
+             row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id) AS place
+      FROM (SELECT h.query_id, h.doc_id, round(sum(s.score), 12) AS score
+            FROM (SELECT query_id, doc_id, 'any' AS mode FROM any_hits
+                  UNION ALL SELECT query_id, doc_id, 'all' FROM all_hits) h
+            JOIN word_query q ON q.query_id = h.query_id AND q.mode = h.mode
+            JOIN qt ON qt.query_id = h.query_id JOIN scores s ON s.term = qt.term AND s.doc_id = h.doc_id
+            GROUP BY h.query_id, h.doc_id))
+WHERE place <= 10
+"""
+
 LOAD_PAGE_FOLDER_SQL = "SELECT page_name AS doc_id, body AS text FROM page_file"
 
 SEARCH_ENGINE_RUN_SQL = REPLAY_ACTIONS_SQL

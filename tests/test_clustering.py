@@ -131,6 +131,35 @@ def test_compare_seedings_rows(spark, small_points):
         assert rows[run_id][7] is None
 
 
+@pytest.mark.parametrize("newest", [1, 3])
+def test_kept_distances_choose_the_same_centers(small_points, monkeypatch, newest):
+    want = cl.kmeans_pp(small_points, 12, 5, track=True), cl.kcenter(small_points, 12, track=True, candidates=4)
+    monkeypatch.setattr(cl, "NEWEST", newest)
+    monkeypatch.setattr(cl, "FOLDS_PER_CHECKPOINT", 2)
+    got = cl.kmeans_pp(small_points, 12, 5, track=True), cl.kcenter(small_points, 12, track=True, candidates=4)
+    for a, b in zip(got, want):
+        assert ids(a.centers) == ids(b.centers) and np.allclose(a.objective, b.objective, rtol=1e-12)
+
+
+def test_refinement_matches_direct_computation(small_points, pts):
+    x = np.array([r.features for r in small_points.collect()])
+    seeds = cl.kmeans_pp(small_points, 10, 42).centers
+    got, c = cl.refine(small_points, seeds, 6), np.array([s.features for s in seeds])
+    for _ in range(6):
+        best = ((x[:, None] - c) ** 2).sum(axis=2).argmin(axis=1)
+        c = np.array([x[best == i].mean(axis=0) if (best == i).any() else c[i] for i in range(10)])
+    apart = ((x[:, None] - c) ** 2).sum(axis=2)
+    assert np.allclose([m.features for m in got.centers], c, rtol=1e-9)
+    assert got.sizes == np.bincount(apart.argmin(axis=1), minlength=10).tolist()
+    assert math.isclose(got.objective[-1], apart.min(axis=1).mean(), rel_tol=1e-9) and len(got.objective) == 7
+    assert all(a >= b * (1 - 1e-12) for a, b in zip(got.objective, got.objective[1:]))
+    # A seed far from all points has none and stays. Settled centers end the rounds.
+    far = [cl.Center(1, 4, [10.0, 10.0]), cl.Center(2, 5, [1e6, 1e6]), cl.Center(3, 0, [0.0, 0.0])]
+    settled = cl.refine(pts, far)
+    assert settled.sizes[1] == 0 and settled.centers[1].features == [1e6, 1e6] and len(settled.objective) < 6
+    assert cl.refine(pts, []).centers == [] and cl.refine(pts.limit(0), far).sizes == [0, 0, 0]
+
+
 def test_point_line_classes(spark):
     good = ",".join(["1"] * 57 + ["0"])
     rows = [(1, good), (2, " " + good.replace(",", " , ") + "\r"), (3, good + ","), (4, ""),

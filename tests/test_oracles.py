@@ -30,6 +30,10 @@ CASES = {
                                    search_sql.INVERSE_DOCUMENT_FREQUENCY_SQL),
     "tfidf": (search.tfidf, search_sql.TFIDF_SQL),
     "tfidf_top_pages": (search.tfidf_top_pages, search_sql.TFIDF_TOP_PAGES_SQL),
+    "tfidf_pair_scores": (search.tfidf_pair_scores, search_sql.TFIDF_PAIR_SCORES_SQL),
+    "ranked_search": (search.ranked_search, search_sql.RANKED_SEARCH_SQL),
+    "phrase_search": (search.phrase_search, search_sql.PHRASE_SEARCH_SQL),
+    "late_page_matches": (search.late_page_matches, search_sql.LATE_PAGE_MATCHES_SQL),
     "load_action_log": (search.load_action_log, search_sql.LOAD_ACTION_LOG_SQL),
     "load_edge_list": (runs.load_edge_list, graph_sql.LOAD_EDGE_LIST_SQL),
     "distinct_edges": (graph.distinct_edges, graph_sql.DISTINCT_EDGES_SQL),

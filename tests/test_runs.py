@@ -65,3 +65,15 @@ def test_clustering_run_stores_centers_and_results(spark, data_root, tmp_path):
     assert centers and {r.point_id for r in centers} <= points
     assert len({(r.run_id, r.method, r.center_rank) for r in centers}) == len(centers)
     _same(runs.clustering_run(spark, tables, out), results)
+
+
+def test_kmeans_run_stores_assignment_and_objectives(spark, data_root, tmp_path):
+    tables, out = f"{data_root}/sf0.001", str(tmp_path)
+    clusters = runs.kmeans_run(spark, tables, out).collect()
+    sizes = {r.center_rank: r.n_points for r in clusters}
+    stored = _stored(spark, out, "assignment").groupBy("center_rank").count().collect()
+    assert {r.center_rank: r["count"] for r in stored} == {k: n for k, n in sizes.items() if n} and len(clusters) == 10
+    assert sum(sizes.values()) == _stored(spark, out, "points").count()
+    seeds = clustering.kmeans_objective(spark, tables).first().objective
+    objectives = [r.objective for r in _stored(spark, out, "objectives").orderBy("round").collect()]
+    assert abs(objectives[0] / seeds - 1) < 1e-9 and clusters[0].objective == objectives[-1] <= objectives[0]

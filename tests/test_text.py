@@ -174,3 +174,21 @@ def test_tfidf_top_pages_of_a_term_in_most_pages(spark):
     want = [("HOT", i + 1, d) for i, (_, d) in enumerate(hot)]
     want = [("cold", i + 1, d) for i, d in enumerate(cold)] + want
     assert sorted(got) == sorted(want)
+
+
+def test_phrases_follow_each_other(spark):
+    # Made-up pages; "the" is numbered but not indexed.
+    rows = [("a", "x y x y x"), ("b", "x, Y\n x"), ("c", "x the y"), ("d", "y x")]
+    post = ti.postings(ti.term_occurrences(spark.createDataFrame(rows, "doc_id string, text string")))
+    queries = {1: ["X", "y", "x"], 2: ["x", "the", "y"], 3: ["y"], 4: [], 5: ["x", None], 6: ["x", "x"], 7: ["x-y"], 8: ["x", "y"]}
+    qt = se.query_terms(spark.createDataFrame(list(queries.items()), "query_id long, words array<string>"))
+    want = {(1, "a"): [1, 3], (1, "b"): [1], (3, "a"): [2, 4], (3, "b"): [2], (3, "c"): [3], (3, "d"): [1], (8, "a"): [1, 3], (8, "b"): [1]}
+    for size in (1, 2048):
+        assert {(r.query_id, r.doc_id): r.starts for r in se.phrase_search(qt, post, size).collect()} == want
+
+
+def test_late_matches_counted_over_many_ranges(spark, data_root):
+    from ferrule.plans import search as sp
+    tables = f"{data_root}/odd"
+    args = sp.actions(spark, tables), sp.flat_postings(spark, tables), sp.doc_ids(spark, tables)
+    assert sorted(rp.late_page_matches(*args).collect()) == sorted(rp.late_page_matches(*args, positions_per_range=7).collect())
