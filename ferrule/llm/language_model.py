@@ -1,14 +1,18 @@
-"""Scoring texts with a hierarchical log-bilinear language model.
+"""Scoring texts with a log-bilinear language model.
 
 The model predicts the next word from the two before it: their vectors, each multiplied
-by a matrix of its position, add up to a predicted vector. Words are the leaves of a
-binary tree, and the predicted vector's product with the vector of each inner node gives
-the chance of turning right there (Mnih and Hinton, 2008). A word's probability is the
-product along its path, so all probabilities add up to one, and a word costs about as
-many steps as it has bits.
+by a matrix of its position, add up to a predicted vector, whose product with a word's own
+vector is that word's score (Mnih and Hinton, 2007). Words stand in classes of about equal
+frequency, as many as the root of the vocabulary. A class and a word in its class are each
+chosen by normalised scores, so all probabilities add up to one and a token costs two
+short rows of matrix products.
 
-Every word found ``MIN_COUNT`` times in training has vectors of its own, so the vocabulary
-grows with the corpus. Rarer words share one leaf, where corpus counts tell them apart.
+Training is noise-contrastive (Mnih and Teh, 2012): real words are told apart from words
+drawn by frequency. A step's tokens share the drawn words, so it consists of matrix products.
+
+The vocabulary grows with the corpus: a word has vectors of its own from a number of
+occurrences that rises more slowly than the corpus does. Rarer words share one place in the
+model, where corpus counts tell them apart.
 
 Tasks train copies of the model on their texts. Their changes are averaged, spread over
 the cluster by blocks of parameters, and the next round starts from the result. Word
@@ -18,9 +22,9 @@ counts cover the whole corpus; workers know words by hash, counts of rare ones a
 from __future__ import annotations
 
 import copy
+import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,22 +38,27 @@ from ferrule.llm.words import utf8
 
 #: The end of a text; no word is empty.
 END = b""
-#: Occurrences in training from which a word has vectors of its own.
-MIN_COUNT = 10
 DIMENSIONS = 24
-#: Each text is trained on in one of the rounds.
+#: Every text is trained on once, in one of the rounds.
 ROUNDS = 2
-#: Tokens whose gradients are followed together.
-STEP = 4096
-#: Small corpora are gone through repeatedly, up to about so many tokens.
-LEAST_TRAINED = 4_000_000
-MOST_REPEATS = 100
+#: Training tokens for which a task of its own pays off.
+TASK_TOKENS = 1_000_000
+#: Tokens whose gradients are followed together, and words drawn as noise for them.
+STEP, NOISE = 1024, 128
+#: Noise classes per token. All classes are used, weighted by frequency.
+CLASS_NOISE = 16.0
 RATE = 0.1
 #: Parameter rows averaged together.
 BLOCK = 4096
 #: Tokens of a task whose texts are mixed before training, and those scored together.
 TOGETHER = 1_000_000
-SCORED = 16_000
+SCORED = 32_000
+
+
+def least_count(tokens: int) -> int:
+    """Occurrences from which a word has vectors of its own. The vocabulary then grows
+    about with the fourth root of the corpus."""
+    return 5 + int(tokens ** 0.75 / 10_000)
 
 
 def held_out() -> Column:
@@ -77,7 +86,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class WordPlaces(dict):
-    """Place of each word among the leaves, by hash; rare words have the last. Words are
+    """Place of each word in the model, by hash; rare words have the last. Words are
     remembered up to ``limit``; then the memory is emptied, which changes no place."""
 
     def __init__(self, hashes: np.ndarray, limit: int = 500_000):
@@ -99,136 +108,133 @@ class WordPlaces(dict):
         return np.fromiter(map(self.__getitem__, words), dtype=np.int32, count=len(words))
 
 
-@dataclass
-class Tree:
-    """Inner nodes by number, the root first. Leaves from ``middle`` on lie to the right;
-    ``children`` are nodes, or -1 for a leaf."""
-    middle: np.ndarray
-    children: np.ndarray
-
-    def paths(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level: indexes of the leaves still on their way, their nodes and turns."""
-        on_way = np.arange(len(leaves))
-        node = np.zeros(len(on_way), dtype=np.int32)
-        while len(on_way):
-            right = leaves[on_way] >= self.middle[node]
-            yield on_way, node, right
-            node = self.children[node, right.view(np.int8)]
-            inner = node >= 0
-            on_way, node = on_way[inner], node[inner]
-
-
-def build_tree(weights: np.ndarray) -> tuple[Tree, np.ndarray]:
-    """Tree over two or more leaves in their order, halved by weight, and the log odds of a right turn."""
-    below = np.concatenate([[0.0], np.cumsum(weights, dtype=np.float64)])
-    low, high = np.array([0]), np.array([len(weights)])
-    middles, children, odds, nodes = [], [], [], 1
-    while len(low):
-        half = (below[low] + below[high]) / 2
-        middle = np.searchsorted(below, half)
-        middle -= half - below[middle - 1] < below[middle] - half
-        middle = np.clip(middle, low + 1, high - 1)
-        middles.append(middle)
-        odds.append(np.log((below[high] - below[middle]) / (below[middle] - below[low])))
-        low, high = np.stack([low, middle], 1).ravel(), np.stack([middle, high], 1).ravel()
-        inner = high - low > 1
-        children.append(np.where(inner, nodes + np.cumsum(inner) - 1, -1).reshape(-1, 2))
-        nodes += int(inner.sum())
-        low, high = low[inner], high[inner]
-    tree = Tree(np.concatenate(middles).astype(np.int32), np.concatenate(children).astype(np.int32))
-    return tree, np.concatenate(odds)
-
-
 class Model:
-    """One matrix of parameters: the vectors of all leaves and of the start of a text as
-    context, those of the inner nodes with their bias, and the matrices of both positions."""
+    """One matrix of parameters: the vectors of all words and of the start of a text as
+    context, those of words and classes as outcome with their bias, and the matrices of both
+    positions. ``weights`` are the frequencies of the words, in an order that classes follow."""
 
     def __init__(self, weights: np.ndarray):
-        self.tree, odds = build_tree(weights)
-        self.start = len(weights)
-        self.nodes = self.start + 1
+        share = weights / weights.sum()
+        slot = ((np.cumsum(share) - share) * math.ceil(math.sqrt(len(share)))).astype(np.int64)
+        self.class_of = np.cumsum(np.diff(slot, prepend=slot[0]) > 0)
+        self.first = np.flatnonzero(np.diff(self.class_of, prepend=-1, append=len(share)))
+        self.word_share, self.class_share = share, np.add.reduceat(share, self.first[:-1])
+        self.start = len(share)
+        self.words = self.start + 1
+        self.classes = self.words + len(share)
+        self.matrices = self.classes + len(self.class_share)
         rng = np.random.default_rng(0)
-        self.rows = np.zeros((self.nodes + len(odds) + 2 * DIMENSIONS, DIMENSIONS + 1), dtype=np.float32)
-        self.rows[:self.nodes, :-1] = rng.normal(0, 0.3, (self.nodes, DIMENSIONS))
-        self.rows[self.nodes:-2 * DIMENSIONS, -1] = odds
-        self.rows[-2 * DIMENSIONS:, :-1] = np.tile(np.eye(DIMENSIONS), (2, 1))
-
-    def contexts(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What stands two before and one before each leaf of a text."""
-        before = np.concatenate([[self.start, self.start], leaves]).astype(np.int32)
+        self.rows = np.zeros((self.matrices + 2 * DIMENSIONS, DIMENSIONS + 1), dtype=np.float32)
+        self.rows[:self.words, :-1] = rng.normal(0, 0.3, (self.words, DIMENSIONS))
+        self.rows[self.words:self.matrices, -1] = np.log(np.concatenate([share, self.class_share]))
+        self.rows[self.matrices:, :-1] = np.tile(np.eye(DIMENSIONS), (2, 1))
+
+    def contexts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What stands two before and one before each word of a text."""
+        before = np.concatenate([[self.start, self.start], words]).astype(np.int32)
         return before[:-2], before[1:-1]
 
     def predict(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """Predicted vectors, with a one for the bias."""
+        """Predicted vectors from those of the context, with a one for the bias."""
         out = np.ones((len(far), DIMENSIONS + 1), dtype=np.float32)
-        out[:, :-1] = (self.rows[far, :-1] @ self.rows[-2 * DIMENSIONS:-DIMENSIONS, :-1]
-                       + self.rows[near, :-1] @ self.rows[-DIMENSIONS:, :-1])
+        matrices = self.rows[self.matrices:, :-1]
+        out[:, :-1] = far @ matrices[:DIMENSIONS] + near @ matrices[DIMENSIONS:]
         return out
 
-    def log10(self, far: np.ndarray, near: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """Log10 probability of each leaf after its context."""
-        order = np.argsort(leaves, kind="stable")            # neighbours share most of their path
-        predicted, out = self.predict(far[order], near[order]), np.zeros(len(leaves))
-        for on_way, node, right in self.tree.paths(leaves[order]):
-            x = np.einsum("ij,ij->i", self.rows.take(self.nodes + node, axis=0), predicted.take(on_way, axis=0))
-            out[on_way] -= np.logaddexp(0, np.where(right, -x, x))
+    def log10(self, far: np.ndarray, near: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word after its context."""
+        classes = self.class_of[words]
+        order = np.argsort(classes, kind="stable")
+        words, classes = words[order], classes[order]
+        predicted = self.predict(self.rows[far[order], :-1], self.rows[near[order], :-1])
+        out = _log_share(predicted @ self.rows[self.classes:self.matrices].T, classes)
+        edges = np.flatnonzero(np.diff(classes, prepend=-1, append=-1))
+        for a, b in zip(edges[:-1], edges[1:]):
+            first, last = self.first[classes[a]], self.first[classes[a] + 1]
+            if last - first > 1:
+                members = self.rows[self.words + first:self.words + last]
+                out[a:b] += _log_share(predicted[a:b] @ members.T, words[a:b] - first)
         back = np.empty_like(out)
         back[order] = out / np.log(10)
         return back
 
 
+def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the chosen column's part in the sum of each row's exponentials."""
+    scores -= scores.max(axis=1, keepdims=True)
+    picked = scores[np.arange(len(chosen)), chosen].astype(np.float64)
+    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)), in place."""
+    np.clip(x, -60, 60, out=x)
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
 class Training:
-    """Follows the gradient of the log probability, with a step size for each row that
-    shrinks with the gradients it has seen."""
+    """Follows the noise-contrastive gradient, with a step size for each row that shrinks
+    with the gradients it has seen."""
 
     def __init__(self, model: Model, rate: float):
-        self.model, self.rate = model, rate
-        self.seen = np.ones(len(model.rows), dtype=np.float32)
+        self.model, self.rate, self.rng = model, rate, np.random.default_rng(0)
+        self.seen = np.full(len(model.rows), 0.1, dtype=np.float32)
+        self.seen[model.matrices:] = 1
+        self.below = np.cumsum(model.word_share)
+        self.word_odds = np.log(NOISE * model.word_share).astype(np.float32)
+        self.class_noise = (CLASS_NOISE * model.class_share).astype(np.float32)
 
     def _move(self, at: np.ndarray | slice, slope: np.ndarray) -> None:
         self.seen[at] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
         self.model.rows[at, :slope.shape[1]] += self.rate * slope / np.sqrt(self.seen[at])[:, None]
 
-    def step(self, far: np.ndarray, near: np.ndarray, leaves: np.ndarray) -> None:
-        model = self.model
-        order = np.argsort(leaves)
-        far, near, leaves = far[order], near[order], leaves[order]
-        predicted = model.predict(far, near)
-        back = np.zeros_like(predicted)
-        for on_way, node, right in model.tree.paths(leaves):
-            rows, here = model.rows.take(model.nodes + node, axis=0), predicted.take(on_way, axis=0)
-            slope = (right - 1 / (1 + np.exp(-np.einsum("ij,ij->i", rows, here))))[:, None].astype(np.float32)
-            rows *= slope
-            if len(on_way) == len(back):
-                back += rows
-            else:
-                back[on_way] += rows
-            here *= slope
-            first = np.flatnonzero(np.diff(node, prepend=-1))       # leaves are sorted, so nodes are too
-            self._move(model.nodes + node[first], np.add.reduceat(here, first))
-        back = back[:, :-1]
-        matrices = model.rows[-2 * DIMENSIONS:, :-1].copy()
-        slopes = np.concatenate([model.rows[far, :-1].T @ back, model.rows[near, :-1].T @ back])
-        words = np.concatenate([far, near])
-        order = np.argsort(words)
-        words = words[order]
-        first = np.flatnonzero(np.diff(words, prepend=-1))
-        moved = np.concatenate([back @ matrices[:DIMENSIONS].T, back @ matrices[DIMENSIONS:].T])[order]
-        self._move(words[first], np.add.reduceat(moved, first))
-        self._move(slice(-2 * DIMENSIONS, None), slopes)
-
-    def learn(self, texts: list[np.ndarray], repeats: int) -> None:
-        """Go through texts, given as leaves, in random order of their words."""
+    def _move_each(self, rows: np.ndarray, slope: np.ndarray) -> None:
+        """Rows that occur repeatedly take one step along their summed slopes."""
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        self._move(rows[first], np.add.reduceat(slope[order], first))
+
+    def step(self, far: np.ndarray, near: np.ndarray, words: np.ndarray) -> None:
+        model, each = self.model, np.arange(len(words))
+        far_vectors, near_vectors = model.rows[far, :-1], model.rows[near, :-1]
+        predicted = model.predict(far_vectors, near_vectors)
+
+        drawn = (np.arange(NOISE) + self.rng.random(NOISE)) / NOISE          # spread evenly over the frequencies
+        noise = np.minimum(self.below.searchsorted(drawn), len(self.below) - 1)
+        real, unreal = model.rows[model.words + words], model.rows[model.words + noise]
+        right = _sigmoid(self.word_odds[words] - np.einsum("ij,ij->i", real, predicted))
+        wrong = -_sigmoid(predicted @ unreal.T - self.word_odds[noise])
+        real *= right[:, None]
+        back = real + wrong @ unreal
+
+        outcomes, classes = model.rows[model.classes:model.matrices], model.class_of[words]
+        odds = predicted @ outcomes.T - np.log(self.class_noise)
+        chosen = _sigmoid(-odds[each, classes])
+        pull = -self.class_noise * _sigmoid(odds)
+        pull[each, classes] += chosen
+        back = (back + pull @ outcomes)[:, :-1]
+
+        matrices = model.rows[model.matrices:, :-1].copy()
+        self._move_each(model.words + np.concatenate([words, noise]), np.concatenate([predicted * right[:, None], wrong.T @ predicted]))
+        self._move(slice(model.classes, model.matrices), pull.T @ predicted)
+        self._move(slice(model.matrices, None), np.concatenate([far_vectors.T @ back, near_vectors.T @ back]))
+        self._move_each(np.concatenate([far, near]), np.concatenate([back @ matrices[:DIMENSIONS].T, back @ matrices[DIMENSIONS:].T]))
+
+    def learn(self, texts: list[np.ndarray]) -> None:
+        """Go through texts, given as words of the model, in random order of their tokens."""
         far, near = (np.concatenate(x) for x in zip(*map(self.model.contexts, texts)))
-        leaves, rng = np.concatenate(texts), np.random.default_rng(0)
-        for _ in range(repeats):
-            order = rng.permutation(len(leaves))
-            for i in range(0, len(order), STEP):
-                at = order[i:i + STEP]
-                self.step(far[at], near[at], leaves[at])
+        words = np.concatenate(texts)
+        order = self.rng.permutation(len(words))
+        for i in range(0, len(order), STEP):
+            at = order[i:i + STEP]
+            self.step(far[at], near[at], words[at])
 
 
-def _train(shared, repeats: int, rate: float):
+def _train(shared, rate: float):
     """Changes that a task's texts make to the model, in blocks of rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, model = shared.value
@@ -241,10 +247,10 @@ def _train(shared, repeats: int, rate: float):
                 texts.append(places.of((text.as_py() or b"").lower().split() + [END]))
                 waiting += len(texts[-1])
                 if waiting >= TOGETHER:
-                    training.learn(texts, repeats)
+                    training.learn(texts)
                     texts, waiting = [], 0
         if texts:
-            training.learn(texts, repeats)
+            training.learn(texts)
         for i in range(0, len(before), BLOCK):
             change = (model.rows[i:i + BLOCK] - before[i:i + BLOCK]).astype(np.float16)
             if change.any():
@@ -263,13 +269,13 @@ def _average(changes: pa.Table) -> pa.Table:
 
 
 def train(training: DataFrame, hashes: np.ndarray, weights: np.ndarray, tokens: int) -> Model:
-    """Model trained on all of ``training(text)``; ``weights`` are the counts of all leaves."""
+    """Model trained on all of ``training(text)``; ``weights`` are the counts of its words."""
     context, model = training.sparkSession.sparkContext, Model(weights)
-    repeats = min(MOST_REPEATS, -(-LEAST_TRAINED // max(1, tokens)))
+    tasks = -(-tokens // (ROUNDS * TASK_TOKENS))           # at most one per partition of the input
     for part in range(ROUNDS if tokens else 0):
         shared = context.broadcast((hashes, model))
-        changes = (training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part).coalesce(context.defaultParallelism)
-                   .mapInArrow(_train(shared, repeats, RATE / (part + 1)), "first bigint, change binary")
+        changes = (training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == part).coalesce(tasks)
+                   .mapInArrow(_train(shared, RATE / (part + 1)), "first bigint, change binary")
                    .groupBy("first").applyInArrow(_average, "first bigint, change binary"))
         for batch in changes.toArrow().to_batches():
             for first, change in zip(batch["first"].to_pylist(), batch["change"]):
@@ -294,17 +300,17 @@ def _score(shared):
 
         def out() -> pa.RecordBatch:
             nonlocal row
-            leaves = [w[2] for w in waiting]
-            far, near = (np.concatenate(x) for x in zip(*map(model.contexts, leaves)))
-            sizes, leaves = [len(x) for x in leaves], np.concatenate(leaves)
+            found = [w[2] for w in waiting]
+            far, near = (np.concatenate(x) for x in zip(*map(model.contexts, found)))
+            sizes, found = [len(x) for x in found], np.concatenate(found)
             starts = np.cumsum([0] + sizes[:-1])
-            scores = np.concatenate([model.log10(far[i:i + SCORED], near[i:i + SCORED], leaves[i:i + SCORED])
-                                     for i in range(0, len(leaves), SCORED)])
+            scores = np.concatenate([model.log10(far[i:i + SCORED], near[i:i + SCORED], found[i:i + SCORED])
+                                     for i in range(0, len(found), SCORED)])
             rare = [w[3] for w in waiting]
             counted = pa.StructArray.from_arrays([pa.array([w for r in rare for w in r], pa.binary()),
                                                   pa.array([n for r in rare for n in r.values()], pa.int64())], names=["word", "n"])
             columns = [range(row, row + len(sizes)), [w[0] for w in waiting], [w[1] for w in waiting], sizes,
-                       [r.total() for r in rare], np.add.reduceat(weight[leaves], starts), np.add.reduceat(scores, starts)]
+                       [r.total() for r in rare], np.add.reduceat(weight[found], starts), np.add.reduceat(scores, starts)]
             row += len(sizes)
             ends = pa.array(np.cumsum([0] + [len(r) for r in rare]), pa.int32())
             return pa.RecordBatch.from_arrays([*[pa.array(c, f.type) for c, f in zip(columns, schema)],
@@ -314,10 +320,10 @@ def _score(shared):
             for doc_id, kept_out, text in zip(batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist(),
                                               batch.column("text")):
                 tokens = (text.as_py() or b"").lower().split() + [END]
-                leaves = places.of(tokens)
-                rare = Counter([tokens[i] for i in np.flatnonzero(leaves == rare_place)])
-                waiting.append((doc_id, kept_out, leaves, rare))
-                n_waiting += len(leaves)
+                found = places.of(tokens)
+                rare = Counter([tokens[i] for i in np.flatnonzero(found == rare_place)])
+                waiting.append((doc_id, kept_out, found, rare))
+                n_waiting += len(found)
                 if n_waiting >= SCORED:
                     yield out()
                     waiting, n_waiting = [], 0
@@ -342,11 +348,11 @@ def score_documents(documents: DataFrame) -> DataFrame:
                     .agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = counts.where(F.octet_length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    known = (counts.where((F.col("n") >= MIN_COUNT) & (F.octet_length("word") > 0)).orderBy("word")
+    known = (counts.where((F.col("n") >= least_count(total)) & (F.octet_length("word") > 0)).orderBy("word")
              .select(F.xxhash64("word").alias("hash"), "n").toArrow())
     hashes = np.append(np.uint64(xxhash.xxh64_intdigest(END, 42)), known["hash"].to_numpy().view(np.uint64))
     times = np.append(ends, known["n"].to_numpy())
-    # Rare words, seen or not, share their leaf by count plus one.
+    # Rare words, seen or not, share their place by count plus one.
     others = float(total - times.sum() + distinct - np.count_nonzero(times) + 1)
 
     model = train(training, hashes, np.append(times + 1.0, others), total)

@@ -40,7 +40,9 @@ def test_scores(documents):
 def test_probabilities_are_normalised():
     for n in (2, 7, 300):
         model, leaves = lm.Model(1000.0 / np.arange(1, n + 1)), np.arange(n, dtype=np.int32)
-        lm.Training(model, 0.5).learn([leaves, leaves[::-1]], 20)
+        training = lm.Training(model, 0.5)
+        for _ in range(20):
+            training.learn([leaves, leaves[::-1]])
         for far, near in ((model.start, model.start), (n - 1, 0)):
             assert np.isclose((10 ** model.log10(leaves * 0 + far, leaves * 0 + near, leaves)).sum(), 1, atol=1e-5)
 
