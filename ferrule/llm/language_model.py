@@ -22,7 +22,10 @@ counts cover the whole corpus; workers know words by hash, counts of rare ones a
 from __future__ import annotations
 
 import copy
+import ctypes
+import glob
 import math
+import os
 from collections import Counter
 from collections.abc import Iterator
 
@@ -43,16 +46,16 @@ DIMENSIONS = 24
 ROUNDS = 2
 #: Training tokens for which a task of its own pays off.
 TASK_TOKENS = 1_000_000
-#: Tokens whose gradients are followed together, and words drawn as noise for them.
-STEP, NOISE = 1024, 128
-#: Noise classes per token. All classes are used, weighted by frequency.
-CLASS_NOISE = 16.0
+#: Tokens whose gradients are followed together, and words and classes drawn as noise for them.
+STEP, NOISE, CLASS_NOISE = 1024, 128, 32
 RATE = 0.1
 #: Parameter rows averaged together.
 BLOCK = 4096
 #: Tokens of a task whose texts are mixed before training, and those scored together.
 TOGETHER = 1_000_000
 SCORED = 32_000
+#: Rows of scores handled together, so that they stay in the processor's cache.
+ROWS = 1024
 
 
 def least_count(tokens: int) -> int:
@@ -147,7 +150,9 @@ class Model:
         order = np.argsort(classes, kind="stable")
         words, classes = words[order], classes[order]
         predicted = self.predict(self.rows[far[order], :-1], self.rows[near[order], :-1])
-        out = _log_share(predicted @ self.rows[self.classes:self.matrices].T, classes)
+        outcomes = self.rows[self.classes:self.matrices].T
+        out = np.concatenate([_log_share(predicted[i:i + ROWS] @ outcomes, classes[i:i + ROWS])
+                              for i in range(0, len(words), ROWS)])
         edges = np.flatnonzero(np.diff(classes, prepend=-1, append=-1))
         for a, b in zip(edges[:-1], edges[1:]):
             first, last = self.first[classes[a]], self.first[classes[a] + 1]
@@ -166,13 +171,21 @@ def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    """1 / (1 + exp(-x)), in place."""
-    np.clip(x, -60, 60, out=x)
-    np.negative(x, out=x)
-    np.exp(x, out=x)
-    x += 1
-    return np.reciprocal(x, out=x)
+def _chance(odds: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(odds)), in place."""
+    with np.errstate(over="ignore"):
+        np.exp(odds, out=odds)
+    odds += 1
+    return np.reciprocal(odds, out=odds)
+
+
+def one_thread_each() -> None:
+    """Keep matrix products on the task's own core. Spark lets them use all cores of the
+    executor, where on small products the other threads only wait, at full load."""
+    for path in glob.glob(os.path.dirname(np.__file__) + ".libs/*openblas*"):
+        setter = getattr(ctypes.CDLL(path), "scipy_openblas_set_num_threads64_", None)
+        if setter:
+            setter(1)
 
 
 class Training:
@@ -183,9 +196,13 @@ class Training:
         self.model, self.rate, self.rng = model, rate, np.random.default_rng(0)
         self.seen = np.full(len(model.rows), 0.1, dtype=np.float32)
         self.seen[model.matrices:] = 1
-        self.below = np.cumsum(model.word_share)
-        self.word_odds = np.log(NOISE * model.word_share).astype(np.float32)
-        self.class_noise = (CLASS_NOISE * model.class_share).astype(np.float32)
+        self.drawn = [(np.cumsum(model.word_share), NOISE, 0), (np.cumsum(model.class_share), CLASS_NOISE, len(model.word_share))]
+        self.odds = np.log(np.concatenate([NOISE * model.word_share, CLASS_NOISE * model.class_share])).astype(np.float32)
+
+    def noise(self) -> np.ndarray:
+        """Words, then classes, drawn by frequency and spread evenly over it, as numbers of outcomes."""
+        return np.concatenate([first + np.minimum(below.searchsorted((np.arange(n) + self.rng.random(n)) / n), len(below) - 1)
+                               for below, n, first in self.drawn])
 
     def _move(self, at: np.ndarray | slice, slope: np.ndarray) -> None:
         self.seen[at] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
@@ -199,28 +216,22 @@ class Training:
         self._move(rows[first], np.add.reduceat(slope[order], first))
 
     def step(self, far: np.ndarray, near: np.ndarray, words: np.ndarray) -> None:
-        model, each = self.model, np.arange(len(words))
+        model, n = self.model, len(words)
         far_vectors, near_vectors = model.rows[far, :-1], model.rows[near, :-1]
         predicted = model.predict(far_vectors, near_vectors)
 
-        drawn = (np.arange(NOISE) + self.rng.random(NOISE)) / NOISE          # spread evenly over the frequencies
-        noise = np.minimum(self.below.searchsorted(drawn), len(self.below) - 1)
-        real, unreal = model.rows[model.words + words], model.rows[model.words + noise]
-        right = _sigmoid(self.word_odds[words] - np.einsum("ij,ij->i", real, predicted))
-        wrong = -_sigmoid(predicted @ unreal.T - self.word_odds[noise])
-        real *= right[:, None]
-        back = real + wrong @ unreal
-
-        outcomes, classes = model.rows[model.classes:model.matrices], model.class_of[words]
-        odds = predicted @ outcomes.T - np.log(self.class_noise)
-        chosen = _sigmoid(-odds[each, classes])
-        pull = -self.class_noise * _sigmoid(odds)
-        pull[each, classes] += chosen
-        back = (back + pull @ outcomes)[:, :-1]
+        # Every token has two real outcomes, its word and the word's class.
+        real = np.concatenate([words, len(model.word_share) + model.class_of[words]])
+        noise, twice = self.noise(), np.concatenate([predicted, predicted])
+        real_rows, noise_rows = model.rows[model.words + real], model.rows[model.words + noise]
+        right = _chance(np.einsum("ij,ij->i", real_rows, twice) - self.odds[real])[:, None]
+        wrong = _chance(self.odds[noise] - predicted @ noise_rows.T)
+        real_rows *= right
+        back = (real_rows[:n] + real_rows[n:] - wrong @ noise_rows)[:, :-1]
 
         matrices = model.rows[model.matrices:, :-1].copy()
-        self._move_each(model.words + np.concatenate([words, noise]), np.concatenate([predicted * right[:, None], wrong.T @ predicted]))
-        self._move(slice(model.classes, model.matrices), pull.T @ predicted)
+        twice *= right
+        self._move_each(model.words + np.concatenate([real, noise]), np.concatenate([twice, -(wrong.T @ predicted)]))
         self._move(slice(model.matrices, None), np.concatenate([far_vectors.T @ back, near_vectors.T @ back]))
         self._move_each(np.concatenate([far, near]), np.concatenate([back @ matrices[:DIMENSIONS].T, back @ matrices[DIMENSIONS:].T]))
 
@@ -237,6 +248,7 @@ class Training:
 def _train(shared, rate: float):
     """Changes that a task's texts make to the model, in blocks of rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one_thread_each()
         hashes, model = shared.value
         places, before = WordPlaces(hashes), model.rows
         model = copy.copy(model)
@@ -292,6 +304,7 @@ def _score(shared):
                         ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one_thread_each()
         hashes, counts, model = shared.value
         places, rare_place = WordPlaces(hashes), len(hashes)
         weight = np.append(np.log10(counts + 1.0), 0.0)
