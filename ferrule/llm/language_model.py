@@ -41,7 +41,7 @@ from ferrule.llm.words import utf8
 
 #: The end of a text; no word is empty.
 END = b""
-DIMENSIONS = 24
+DIMENSIONS = 15
 #: Every text is trained on once, in one of the rounds.
 ROUNDS = 2
 #: Training tokens for which a task of its own pays off.
@@ -168,7 +168,7 @@ def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Log of the chosen column's part in the sum of each row's exponentials."""
     scores -= scores.max(axis=1, keepdims=True)
     picked = scores[np.arange(len(chosen)), chosen].astype(np.float64)
-    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return picked - np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], dtype=np.float32))
 
 
 def _chance(odds: np.ndarray) -> np.ndarray:
