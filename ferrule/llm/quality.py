@@ -4,11 +4,12 @@ A fixed cutoff ("at most 5% symbols") fits one source and fails the next. Here
 each (language, source) group keeps a quantile sketch of every measure, and a
 text is rejected when it lies far above what is usual in its group:
 
-    cutoff = lower quartile + spread * (lower quartile - 5% quantile) + slack
+    cutoff = lower quartile + spread * (lower quartile - 5% quantile) + room
 
-Only the lower end of a group decides, so junk doesn't raise the cutoff until it makes
-up three quarters of the group. ``slack`` is the distance above the lower quartile that
-is never held against a text, so groups without any variation don't reject harmless ones. Sketches are merged up:
+The lower end of a group decides, so junk doesn't raise the cutoff until it makes up
+three quarters of the group. The upper end only widens the room above: from three quarters
+of a fixed slack, where even the 95% quantile is low, up to the whole slack. That quantile
+counts up to the one of the group's language, so a bad source stands out. Sketches are merged up:
 a group with fewer than ``min_rows`` texts takes the cutoffs of its language, and
 a small language those of the whole corpus.
 
@@ -30,7 +31,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 
-#: Measure -> slack above the lower quartile of the group.
+#: Measure -> most room above the lower quartile of the group.
 SLACK = {"symbol_share": 0.02, "capital_share": 0.2, "dup_line_share": 0.5, "echo_share": 0.3}
 
 _SYMBOLS = b"#*$%&|<>"
@@ -121,8 +122,11 @@ def cutoffs(measured: DataFrame, *, min_rows: int = 100, spread: float = 6.0) ->
                   .when(F.col("lang_rows") >= min_rows, F.col(f"lang_{m}"))
                   .otherwise(F.col(f"all_{m}")))
         sketch = F.when(F.col("all_rows") > 0, sketch)
+        language = F.when(F.col("lang_rows") >= min_rows, F.col(f"lang_{m}")).when(F.col("all_rows") > 0, F.col(f"all_{m}"))
         low = quantile(sketch, F.lit(0.25))
-        return low + spread * (low - quantile(sketch, F.lit(0.05))) + SLACK[m]
+        high = F.least(quantile(sketch, F.lit(0.95)), quantile(language, F.lit(0.95)))
+        room = F.least(F.lit(SLACK[m]), 0.75 * SLACK[m] + F.greatest(high - low, F.lit(0.0)))
+        return low + spread * (low - quantile(sketch, F.lit(0.05))) + room
 
     return wide.select("cut_lang", "cut_source", *[cutoff(m).alias(f"cut_{m}") for m in SLACK])
 
@@ -152,8 +156,8 @@ def quality_verdicts(documents: DataFrame, **options) -> DataFrame:
 
 def keep_good(documents: DataFrame, **options) -> DataFrame:
     """The rows of ``documents`` that pass, with their columns unchanged."""
-    measured = documents.select(F.struct("*").alias("row"), "lang", "source",
-                                text_stats("text").alias("stats"))
-    cuts = stored(cutoffs(documents.select("lang", "source", text_stats("text").alias("stats")), **options),
-                  "quality-cutoffs")
+    # Stored with the rows, so that each text is measured once.
+    measured = stored(documents.select(F.struct("*").alias("row"), "lang", "source", text_stats("text").alias("stats")),
+                      "measured-documents")
+    cuts = stored(cutoffs(measured, **options), "quality-cutoffs")
     return judge(measured, cuts).where("kept").select("row.*")

@@ -47,6 +47,16 @@ def test_cutoffs_follow_each_source(documents, prose):
     assert all(v for i, v in kept.items() if i != 900) and not kept[900]
 
 
+def test_habits_of_a_group_move_all_its_cutoffs(documents, prose):
+    """Made-up texts: half of one source's use some symbols, capitals, repeated lines and repeated words."""
+    plain = [prose(i, 100) for i in range(300)]
+    lively = [t + f" #{i} Wx Wy WZZ" + "\nsame line\nsame line\n" + t[:40] + " so so so" if i % 2 else t for i, t in enumerate(plain)]
+    both = documents(plain, source="plain").union(documents(lively, source="lively"))
+    measured = both.select("lang", "source", quality.text_stats("text").alias("stats"))
+    quiet, loud = (next(r for r in quality.cutoffs(measured).collect() if r.cut_source == s) for s in ("plain", "lively"))
+    assert all(quiet[f"cut_{m}"] < loud[f"cut_{m}"] for m in quality.SLACK)
+
+
 @pytest.mark.parametrize("junk", [0.3, 0.6])
 def test_frequent_junk_does_not_raise_the_cutoff(documents, prose, junk):
     bad = {i for i in range(200) if i % 10 < 10 * junk}                  # junk made up for the test
