@@ -9,6 +9,8 @@ machines.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from ferrule.sources.actions import parse_actions
 from ferrule.sources.edges import classify_edge_lines, edge_line_counts
 from ferrule.sources.lines import read_numbered_files
 from ferrule.sources.pages import missing_pages
-from ferrule.sources.points import parse_points
+from ferrule.sources.points import classify_point_lines, parse_points
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -259,3 +261,35 @@ def kmeans_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     rows = [(c.rank, n, c.features, result.objective[-1]) for c, n in zip(result.centers, result.sizes)]
     return write_once(spark.createDataFrame(rows, "center_rank int, n_points bigint, center array<double>, objective double"),
                       f"{out}/clusters")
+
+
+def clustering_files_run(spark: SparkSession, points_path: str, out_dir: str | None = None, k: int = cp.K_SEEDS,
+                         k1: int = cp.K_TRAVERSAL, seed: int = cp.SEED, name: str = r"([^/]+)$") -> DataFrame:
+    """Compare direct with coreset seeding on every plain text point file under ``points_path``.
+
+    Returns and stores ``results (file, n_points, obj_direct, obj_coreset)``; a file is named
+    by what ``name`` finds in its path. Also writes ``points``, a folder per file, and
+    ``quarantine`` (bad lines with file, text and reason). Every file is a data set of its
+    own; the experiments of several files run side by side.
+    """
+    out = _out(spark, "clustering_files", out_dir)
+    if committed(spark, f"{out}/results"):
+        return spark.read.parquet(f"{out}/results")
+    tagged = classify_point_lines(read_numbered_files(spark, points_path, name), keep=("file",)).persist()
+    write_once(tagged.filter("status = 'bad'").select("file", "line_no", "line", "reason"), f"{out}/quarantine")
+    points = tagged.filter("status = 'point'").select("file", F.col("line_no").alias("point_id"), "features")
+    if not committed(spark, f"{out}/points"):
+        points.write.mode("overwrite").partitionBy("file").parquet(f"{out}/points")
+    files = sorted(r["file"] for r in tagged.select("file").distinct().collect())
+    tagged.unpersist()
+    stored = spark.read.schema(points.schema).parquet(f"{out}/points")
+
+    def compare(file: str) -> tuple:
+        with cp.kept(stored.filter(F.col("file") == file).select("point_id", "features")) as mine:
+            _, n, _, _, _, direct, coreset, _ = cp.compare_runs(mine, [{"run_id": 0, "k": k, "k1": k1, "seed": seed}])[0]
+        return file, n, direct, coreset
+
+    with ThreadPoolExecutor(max_workers=cp.MAX_PARALLEL_CHAINS) as pool:
+        rows = list(pool.map(compare, files))
+    return write_once(spark.createDataFrame(rows, "file string, n_points bigint, obj_direct double, obj_coreset double"),
+                      f"{out}/results")

@@ -31,15 +31,16 @@ class ParsedPoints:
     classified: DataFrame   # every line with its class: point, blank or bad
 
 
-def classify_point_lines(lines: DataFrame, dim: int = DEFAULT_DIM,
-                         id_col: str = "line_no", line_col: str = "line") -> DataFrame:
+def classify_point_lines(lines: DataFrame, dim: int = DEFAULT_DIM, id_col: str = "line_no", line_col: str = "line",
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Tag each line as ``point``, ``blank`` or ``bad``.
 
-    Output: line_no, line, status, reason, features (array<double>, NULL unless a point).
+    Output: line_no, line, status, reason, features (array<double>, NULL unless a point),
+    after the columns named in ``keep``.
     """
-    staged = lines.select(F.col(id_col).alias("line_no"), F.col(line_col).alias("line"))
-    staged = bind(staged, ["line_no", "line"], _body=strip_ws("line"))
-    staged = bind(staged, ["line_no", "line", "_body"],
+    staged = lines.select(*keep, F.col(id_col).alias("line_no"), F.col(line_col).alias("line"))
+    staged = bind(staged, [*keep, "line_no", "line"], _body=strip_ws("line"))
+    staged = bind(staged, [*keep, "line_no", "line", "_body"],
                   _fields=F.transform(F.split("_body", ",", -1), lambda f: strip_ws(f)))
     n = F.size("_fields")
     is_blank = F.coalesce(F.col("_body"), F.lit("")) == ""
@@ -54,10 +55,10 @@ def classify_point_lines(lines: DataFrame, dim: int = DEFAULT_DIM,
     status = (F.when(is_blank, F.lit("blank"))
               .when(F.col("reason").isNull(), F.lit("point"))
               .otherwise(F.lit("bad")))
-    tagged = bind(staged, ["line_no", "line", "_body", "_fields"], reason=reason)
-    tagged = bind(tagged, ["line_no", "line", "_fields", "reason"], status=status)
+    tagged = bind(staged, [*keep, "line_no", "line", "_body", "_fields"], reason=reason)
+    tagged = bind(tagged, [*keep, "line_no", "line", "_fields", "reason"], status=status)
     return tagged.select(
-        "line_no", "line", "status", "reason",
+        *keep, "line_no", "line", "status", "reason",
         F.when(F.col("status") == "point",
                F.transform("_fields", lambda f: f.cast("double")))
         .alias("features"))

@@ -1,6 +1,8 @@
 """Whole jobs and the side tables that they store."""
 
+from ferrule.operators import clustering as cl
 from ferrule.plans import clustering, graph, runs, search
+from ferrule.sources.points import parse_points
 from tests.frames import assert_same_rows
 
 
@@ -77,3 +79,22 @@ def test_kmeans_run_stores_assignment_and_objectives(spark, data_root, tmp_path)
     seeds = clustering.kmeans_objective(spark, tables).first().objective
     objectives = [r.objective for r in _stored(spark, out, "objectives").orderBy("round").collect()]
     assert abs(objectives[0] / seeds - 1) < 1e-9 and clusters[0].objective == objectives[-1] <= objectives[0]
+
+
+def test_point_files_are_clustered_alone(spark, data_root, tmp_path):
+    lines = {r.line_no: r.line for r in spark.read.parquet(f"{data_root}/sf0.001/vector_text.parquet").collect()}
+    order, folder = sorted(lines), tmp_path / "in"
+    folder.mkdir()
+    files = {"a": [lines[i] for i in order[::2]], "b c": [lines[i] for i in order[1::2]] + ["1,2", "x"], "bad": ["1,2"]}
+    for name, rows in files.items():
+        (folder / name).write_text("\n".join(rows) + "\n")
+    got = {r.file: r for r in runs.clustering_files_run(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert got.keys() == files.keys() and tuple(got["bad"])[1:] == (0, 0.0, 0.0)
+    for name in ("a", "b c"):
+        alone = spark.createDataFrame(list(enumerate(files[name], 1)), "line_no bigint, line string")
+        points = parse_points(alone).points.cache()
+        direct = cl.objective_value(points, cl.kmeans_pp(points, 10, 42).centers)
+        coreset = cl.objective_value(points, [c for _, _, c in cl.coreset_seeding(points, 10, 50, 42)[0]])
+        assert_same_rows([tuple(got[name])], [(name, points.count(), direct, coreset)])
+    bad = {(r.file, r.line) for r in _stored(spark, tmp_path, "out/quarantine").collect()}
+    assert {("b c", "1,2"), ("b c", "x"), ("bad", "1,2")} <= bad
