@@ -76,7 +76,7 @@ class Block:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], prefix: str, width: int) -> Iterator[Block]:
-    names = [n for n in ("ids", "asks", "vectors", "distances")]
+    names = ("ids", "asks", "vectors", "distances")
     for batch in batches:
         for i in range(batch.num_rows):
             yield Block({n: batch.column(prefix + n)[i].as_py() for n in names}, width)
