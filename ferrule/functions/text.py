@@ -16,18 +16,10 @@ WHITESPACE_CLASS = (
     r"\x{202f}\x{205f}\x{3000}"
 )
 
-# The nineteen punctuation marks that separate tokens like whitespace does.
-SEPARATORS = "{ } [ ] < > = ( ) . , ; ' \" ? # ! - :".split()
-
-# Regex-escaped form of SEPARATORS for use inside a character class.
+# The nineteen punctuation marks that separate tokens like whitespace does, for a character
+# class: { } [ ] < > = ( ) . , ; ' " ? # ! - :
 _SEPARATOR_CLASS = r"""{}\[\]<>=().,;'"?#!:\-"""
 
-# A token is a maximal run of characters that are neither whitespace nor a separator.
-TOKEN_PATTERN = "[^" + WHITESPACE_CLASS + _SEPARATOR_CLASS + "]+"
-
-# A field of a command or edge line is a maximal run of non-whitespace.
-FIELD_PATTERN = "[^" + WHITESPACE_CLASS + "]+"
-
 # The same whitespace as a plain string of characters, for trimming.
 WHITESPACE_CHARS = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -59,7 +51,7 @@ def ws_fields(col: Column | str) -> Column:
     empty value has none.
 
     On a stripped value, splitting on whitespace runs gives exactly the runs of
-    non-whitespace (``FIELD_PATTERN``), at about half the cost of extracting them.
+    non-whitespace, at about half the cost of extracting them.
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c == "", F.array().cast("array<string>")).otherwise(
@@ -69,7 +61,7 @@ def ws_fields(col: Column | str) -> Column:
 def tokens(col: Column | str) -> Column:
     """The tokens of a text in text order, original case kept; NULL text gives [].
 
-    These are the runs matching ``TOKEN_PATTERN``, computed by splitting on runs
+    Tokens are runs of other characters than whitespace and separators, computed by splitting on runs
     of whitespace and separators and dropping the empty strings left at the ends:
     the same array at well under half the cost of extracting the runs.
     """
