@@ -135,6 +135,7 @@ class RoundStats:
     top_node: int | None
     top_rank: float | None
     graph: str | None = None
+    change: float | None = None           # summed over nodes, if asked for
 
 
 @dataclass
@@ -275,27 +276,37 @@ class PageRank:
         return [RoundStats(rnd, float(r["d"] or 0.0), float(r["t"] or 0.0), r["top"] and r["top"]["node"],
                            r["top"] and r["top"]["rank"], r["graph"] if self.by else None) for r in rows]
 
+    def _add_change(self, stats: list[RoundStats], before: DataFrame, after: DataFrame):
+        """Note in ``stats`` how far the ranks of each graph moved. Both tables are hashed by node."""
+        old = before.select(*self.by, "node", F.col("rank").alias("old"))
+        moved = (after.join(old.hint("shuffle_hash"), [*self.by, "node"]).groupBy(*self.by)
+                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change")).collect())
+        changes = {r["graph"] if self.by else None: r["change"] for r in moved}
+        for s in stats:
+            s.change = changes[s.graph]
+
     def initial(self) -> DataFrame:
         rows, rank = self._with_scalar(self.vertices, {g: 1.0 / max(1, n) for g, n in self.sizes.items()})
         return rows.select(*self.by, "node", "out_degree", "nb", rank.alias("rank"))
 
     def run(self, rounds: int = 40, snapshot_rounds=(), start: DataFrame | None = None,
-            start_round: int = 0, on_round=None, history=None) -> PageRankResult:
+            start_round: int = 0, on_round=None, history=None, changes: bool = False) -> PageRankResult:
         """Run rounds ``start_round + 1 .. rounds`` from ``start`` (uniform when None).
 
         ``on_round(round, ranks, stats)`` sees each materialized round and the
         scalars of all rounds so far; it may return a stored copy of the ranks,
         which then replaces their lineage. ``history`` holds the scalars of the
         rounds before ``start_round`` when resuming. Rounds listed in
-        ``snapshot_rounds`` stay available in the result.
+        ``snapshot_rounds`` stay available in the result. With ``changes`` the scalars tell
+        how far the ranks moved in each round.
         """
         if self.n == 0:
             empty = self.vertices.select(*self.by, "node", F.lit(0.0).alias("rank"))
             return PageRankResult(empty, 0)
         with fixed_plans(self.spark, self.parts):
-            return self._run(rounds, snapshot_rounds, start, start_round, on_round, history)
+            return self._run(rounds, snapshot_rounds, start, start_round, on_round, history, changes)
 
-    def _run(self, rounds, snapshot_rounds, start, start_round, on_round, history) -> PageRankResult:
+    def _run(self, rounds, snapshot_rounds, start, start_round, on_round, history, changes) -> PageRankResult:
         keep = set(snapshot_rounds)
         prev = (start if start is not None else self.initial()).persist(self.storage)
         stats = self._measure(prev, start_round)
@@ -304,6 +315,8 @@ class PageRank:
             base = {s.graph: (1.0 - self.beta + self.beta * s.dangling) / self.sizes[s.graph] for s in stats}
             ranks = self._round_frame(prev, base).persist(self.storage)
             stats = self._measure(ranks, rnd)
+            if changes:
+                self._add_change(stats, prev, ranks)
             history += stats
             stored = on_round(rnd, ranks, history) if on_round is not None else None
             if stored is not None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.operators import graph as g
+from ferrule.operators import link_structure as ls
 from ferrule.operators.text_index import spread
 from ferrule.plans.tables import table
 from ferrule.sources.edges import parse_edges
@@ -112,6 +113,19 @@ def top_bottom_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.top_bottom(res.ranks, 5)
 
 
+def pagerank_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the rank vector moved in each of the 40 rounds, summed over all nodes."""
+    pr = g.PageRank(dedup_edges(spark, tables_dir), BETA)
+    res = pr.run(ROUNDS, changes=True)
+    pr.release()
+    return spark.createDataFrame([(s.round, round(s.change, 12)) for s in res.stats], "round int, l1_change double")
+
+
+def link_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of nodes that all reach each other, and each node's place around the largest one."""
+    return ls.link_structure(dedup_edges(spark, tables_dir))
+
+
 def edge_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge lines read as a stream, keeping the set of distinct edges."""
     from ferrule.streaming import jobs

@@ -103,6 +103,11 @@ SELECT it::INTEGER AS round, arg_max(node, (rank, -node)) AS top_node, max(rank)
 FROM pr WHERE it IN (1, 5, 10, 20, 40) GROUP BY it
 """
 
+PAGERANK_CONVERGENCE_SQL = _with(_EDGES, _PAGERANK) + """
+SELECT a.it::INTEGER AS round, round(sum(abs(a.rank - b.rank)), 12) AS l1_change
+FROM pr a JOIN pr b ON b.node = a.node AND b.it = a.it - 1 GROUP BY a.it
+"""
+
 TOP_BOTTOM_NODES_SQL = _with(_EDGES, _PAGERANK) + """
 SELECT side, place::INTEGER AS place, node, rank FROM (
   SELECT 'top' AS side, row_number() OVER (ORDER BY rank DESC, node) AS place, node, rank

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ferrule.functions.text import normalize_term
 from ferrule.operators import replay as rp
 from ferrule.operators import search as se
+from ferrule.operators import suggestions as su
 from ferrule.operators import text_index as ti
 from ferrule.plans.store import write_once
 from ferrule.plans.tables import table
@@ -213,6 +214,13 @@ def late_page_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.late_page_matches(actions(spark, tables_dir), flat_postings(spark, tables_dir), doc_ids(spark, tables_dir))
 
 
+def word_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest indexed term for every word asked in the log that no page holds."""
+    asked = actions(spark, tables_dir).filter(F.col("op") == "word").select(normalize_term("word").alias("term"))
+    pages = ti.term_occurrences(docs(spark, tables_dir)).groupBy("term").agg(F.countDistinct("doc_id").alias("n_pages"))
+    return su.word_suggestions(asked, write_once(pages, work_dir(spark, "terms")))
+
+
 def load_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The command log as typed actions in log order."""
     return actions(spark, tables_dir)

@@ -47,6 +47,7 @@ CASES = {
     "pagerank": (graph.pagerank, graph_sql.PAGERANK_SQL),
     "pagerank_snapshots": (graph.pagerank_snapshots, graph_sql.PAGERANK_SNAPSHOTS_SQL),
     "pagerank_trace": (graph.pagerank_trace, graph_sql.PAGERANK_TRACE_SQL),
+    "pagerank_convergence": (graph.pagerank_convergence, graph_sql.PAGERANK_CONVERGENCE_SQL),
     "top_bottom_nodes": (graph.top_bottom_nodes, graph_sql.TOP_BOTTOM_NODES_SQL),
     "load_point_file": (runs.load_point_file, clustering_sql.LOAD_POINT_FILE_SQL),
     "point_set_summary": (clustering.point_set_summary, clustering_sql.POINT_SET_SUMMARY_SQL),
