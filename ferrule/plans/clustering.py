@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.operators import clustering as cl
+from ferrule.operators import label_scores as scores
 from ferrule.operators.text_index import spread
 from ferrule.plans.tables import table
 from ferrule.sources.points import parse_points, point_file_summary
@@ -221,3 +222,14 @@ def compare_seedings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def point_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad non-blank lines of the point file with the reason they were rejected."""
     return parse_points(spread(table(spark, tables_dir, "vector_text"))).quarantine
+
+
+def label_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of label 1 of every labelled point, by a model fitted on other points."""
+    return scores.label_scores(points(spark, tables_dir))
+
+
+def point_stream_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The point file read as a stream, keeping at most 50 centers that stand for all points so far."""
+    from ferrule.streaming import centers, jobs
+    return centers.point_stream_centers(spark, *jobs.table_source(spark, tables_dir, "vector_text"), k=K_TRAVERSAL)
