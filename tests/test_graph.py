@@ -65,6 +65,15 @@ def test_pagerank_rounds(edges, bucket):
     pr.release()
 
 
+def test_changes_of_each_round(edges):
+    pr = g.PageRank(edges, 0.8)
+    stats = pr.run(2, changes=True).stats
+    pr.release()
+    start = dict.fromkeys(ROUND_1, 0.25)
+    for s, before, after in zip(stats, (start, ROUND_1), (ROUND_1, ROUND_2), strict=True):
+        assert math.isclose(s.change, sum(abs(after[n] - before[n]) for n in after), rel_tol=1e-9)
+
+
 def test_top_bottom_ties_to_smaller_node(spark):
     ranks = spark.createDataFrame([(5, 0.1), (3, 0.3), (2, 0.3), (9, 0.1), (1, 0.2)], "node long, rank double")
     got = [(r.side, r.place, r.node) for r in g.top_bottom(ranks, 2).orderBy("side", "place").collect()]
