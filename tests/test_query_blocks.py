@@ -22,6 +22,7 @@ def tables(spark):
 FIND = {
     "pages_with_all": lambda q, post, n: se.pages_with_all(se.query_terms(q), post),
     "pages_with_any": lambda q, post, n: se.pages_with_any(se.query_terms(q), post),
+    "phrase_search": lambda q, post, n: se.phrase_search(se.query_terms(q), post),
 }
 
 
@@ -32,7 +33,7 @@ def test_answers_do_not_depend_on_blocks(tables, monkeypatch, name):
     assert whole and sorted(FIND[name](*tables).collect()) == whole
 
 
-@pytest.mark.parametrize("name", ["pages_with_all", "pages_with_any"])
+@pytest.mark.parametrize("name", ["pages_with_all", "pages_with_any", "phrase_search"])
 def test_answers_are_not_moved(tables, name):
     plan = FIND[name](*tables)._jdf.queryExecution().sparkPlan().toString()
     above, found, _ = plan.partition("FlatMapCoGroupsInArrow")
