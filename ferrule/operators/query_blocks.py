@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUERIES_PER_BLOCK = 1 << 16
-#: Pages met at once where every answer is listed.
+#: Pages met at once where every answer is listed, and where few answers leave a block.
 PAGES_LISTED = 256
+PAGES_SEARCHED = 4096
 
 
 def by_blocks(queries: DataFrame, pages: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
@@ -84,6 +85,39 @@ def matches(queries: DataFrame, pages: DataFrame, queries_per_block: int = QUERI
     return found.select(F.explode("query_ids").alias("query_id"), "doc_id")
 
 
+def _best(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def best(queries: pa.Table, pages: pa.Table) -> pa.Table:
+        block = _Block(queries, pages)
+        n, need = len(block.names), queries["need"].to_numpy()
+        places = _grouped(block.term, block.page, block.n_terms)
+        weights = _grouped(block.term, block.pages["score"].to_numpy(), block.n_terms)
+        rows, found, scores = [], [], []
+        for row, terms in enumerate(_grouped(block.query, block.word, len(need))):
+            if not len(terms) or not n:
+                continue
+            at = np.concatenate([places[t] for t in terms])
+            held = np.flatnonzero(np.bincount(at, minlength=n) >= need[row])
+            score = np.round(np.bincount(at, np.concatenate([weights[t] for t in terms]), n)[held], 12)
+            if len(held) > k:
+                good = score >= np.partition(score, -k)[-k]
+                held, score = held[good], score[good]
+            first = np.argsort(-score, kind="stable")[:k]      # pages are in order of doc_id
+            rows.append(np.full(len(first), row))
+            found.append(held[first])
+            scores.append(score[first])
+        joined = [np.concatenate([np.empty(0, kind), *parts]) for kind, parts in ((np.int64, rows), (np.int64, found), (float, scores))]
+        return pa.table({"query_id": queries["query_id"].combine_chunks().take(pa.array(joined[0])),
+                         "doc_id": block.names.take(pa.array(joined[1])), "score": joined[2]})
+    return best
+
+
+def best_matches(queries: DataFrame, scores: DataFrame, k: int, queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
+    """``(query_id, doc_id, score)``: the ``k`` best pages of each query in every block of pages, by the
+    summed ``score`` of the query's terms, rounded to 12 decimals; ties by doc_id."""
+    return by_blocks(queries.where("need > 0"), scores.select("doc_id", "term", "score"), _best(k),
+                     f"query_id {dict(queries.dtypes)['query_id']}, doc_id string, score double", PAGES_SEARCHED, queries_per_block)
+
+
 def _phrases(queries: pa.Table, pages: pa.Table) -> pa.Table:
     """Follow all phrases at once, word by word; those that begin alike are followed together."""
     block = _Block(queries, pages)

@@ -88,17 +88,17 @@ def word_positions(asks: DataFrame, post: DataFrame, doc_ids: DataFrame,
                          F.coalesce("positions", F.array().cast("array<int>")).alias("positions"))
 
 
-def pages_with_any(qterms: DataFrame, post: DataFrame, queries_per_block: int = qb.QUERIES_PER_BLOCK) -> DataFrame:
-    """``(query_id, doc_id)`` where the page holds at least one of the query's terms."""
-    return qb.matches(_needs(qterms, every=False), asked_postings(post, qterms), queries_per_block)
-
-
 def _needs(qterms: DataFrame, every: bool) -> DataFrame:
     """``(query_id, terms, need)``: each query's distinct terms and how many of them a page must hold."""
     terms = F.collect_set("term")
     return qterms.groupBy("query_id").agg(terms.alias("terms"), (F.size(terms) if every else F.lit(1)).alias("need"))
 
 
+def pages_with_any(qterms: DataFrame, post: DataFrame, queries_per_block: int = qb.QUERIES_PER_BLOCK) -> DataFrame:
+    """``(query_id, doc_id)`` where the page holds at least one of the query's terms."""
+    return qb.matches(_needs(qterms, every=False), asked_postings(post, qterms), queries_per_block)
+
+
 def pages_with_all(qterms: DataFrame, post: DataFrame, queries_per_block: int = qb.QUERIES_PER_BLOCK) -> DataFrame:
     """``(query_id, doc_id)`` where the page holds every one of the query's terms."""
     return qb.matches(_needs(qterms, every=True), asked_postings(post, qterms), queries_per_block)
@@ -193,7 +193,7 @@ def tfidf_pair_scores(asks: DataFrame, post: DataFrame, n_docs: DataFrame, plura
 
 
 def ranked_search(word_query: DataFrame, post: DataFrame, n_docs: DataFrame, k: int = 10, plurals=PLURALS,
-                  queries_per_bucket: int = QUERIES_PER_BUCKET) -> DataFrame:
+                  queries_per_block: int = qb.QUERIES_PER_BLOCK) -> DataFrame:
     """``(query_id, place, doc_id, score)``: the k best pages of each multi-word query.
 
     A page's score is the sum of its TF-IDF over the query's distinct terms, rounded to
@@ -201,12 +201,12 @@ def ranked_search(word_query: DataFrame, post: DataFrame, n_docs: DataFrame, k:
     ``all`` a page must hold every term, in mode ``any`` one of them.
     """
     terms = query_terms(word_query, plurals).select("query_id", "term").distinct()
-    need = terms.groupBy("query_id").agg(F.count("*").alias("_need")).join(word_query.select("query_id", "mode"), "query_id")
-    scores = tfidf(asked_postings(post, terms), n_docs)
-    summed = (bucketed_join(terms, scores, "term", "query_id", queries_per_bucket).groupBy("query_id", "doc_id")
-              .agg(F.round(F.sum("score"), 12).alias("score"), F.count("*").alias("_have")))
-    candidates = summed.join(need, "query_id").filter((F.col("mode") == "any") | (F.col("_have") == F.col("_need")))
-    return best_pages(candidates, "query_id", k).select("query_id", F.col("rank").alias("place"), "doc_id", "score")
+    need = F.when(F.col("mode") == "any", 1).otherwise(F.col("_n")).cast("int")
+    queries = (terms.groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.count("*").alias("_n"))
+               .join(word_query.select("query_id", "mode"), "query_id").select("query_id", "terms", need.alias("need")))
+    found = qb.best_matches(queries, tfidf(asked_postings(post, terms), n_docs), k, queries_per_block)
+    best = best_pages(found.withColumn("score", F.round("score", 12)), "query_id", k)
+    return best.select("query_id", F.col("rank").alias("place"), "doc_id", "score")
 
 
 def phrase_search(qterms: DataFrame, post: DataFrame, queries_per_block: int = qb.QUERIES_PER_BLOCK) -> DataFrame:

@@ -23,6 +23,7 @@ FIND = {
     "pages_with_all": lambda q, post, n: se.pages_with_all(se.query_terms(q), post),
     "pages_with_any": lambda q, post, n: se.pages_with_any(se.query_terms(q), post),
     "phrase_search": lambda q, post, n: se.phrase_search(se.query_terms(q), post),
+    "ranked_search": lambda q, post, n: se.ranked_search(q, post, n),
 }
 
 
@@ -30,6 +31,7 @@ FIND = {
 def test_answers_do_not_depend_on_blocks(tables, monkeypatch, name):
     whole = sorted(FIND[name](*tables).collect())
     monkeypatch.setattr(qb, "PAGES_LISTED", 3)
+    monkeypatch.setattr(qb, "PAGES_SEARCHED", 3)
     assert whole and sorted(FIND[name](*tables).collect()) == whole
 
 
