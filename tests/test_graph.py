@@ -110,3 +110,17 @@ def test_pagerank_run_resumes_after_a_stop(spark, data_root, tmp_path, monkeypat
     trace = spark.read.parquet(out + "/trace").orderBy("round").collect()
     assert [r.round for r in trace] == [1, 5, 10, 20, 40]
     assert abs(sum(resumed.values()) - 1.0) < 1e-9
+
+
+def test_changes_need_no_further_job(edges, monkeypatch):
+    jobs = []
+    collect = type(edges).collect
+    monkeypatch.setattr(type(edges), "collect", lambda df: jobs.append(1) or collect(df))
+    pr = g.PageRank(edges, 0.8)
+    counts = []
+    for changes in (False, True):
+        jobs.clear()
+        pr.run(3, changes=changes)
+        counts.append(len(jobs))
+    pr.release()
+    assert counts[0] == counts[1]
