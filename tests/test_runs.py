@@ -1,7 +1,10 @@
 """Whole jobs and the side tables that they store."""
 
+from pyspark.sql import functions as F
+
 from ferrule.operators import clustering as cl
 from ferrule.plans import clustering, graph, runs, search
+from ferrule.plans.store import write_once
 from ferrule.sources.points import parse_points
 from tests.frames import assert_same_rows
 
@@ -98,3 +101,18 @@ def test_point_files_are_clustered_alone(spark, data_root, tmp_path):
         assert_same_rows([tuple(got[name])], [(name, points.count(), direct, coreset)])
     bad = {(r.file, r.line) for r in _stored(spark, tmp_path, "out/quarantine").collect()}
     assert {("b c", "1,2"), ("b c", "x"), ("bad", "1,2")} <= bad
+
+
+def test_rows_written_in_ranges_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def message(seq):
+        computed.add(1)
+        return f"answer {seq}"
+    keys = spark.range(300).selectExpr("(id * 77) % 300 AS seq")
+    rows = keys.select("seq", F.udf(message)("seq").alias("message"))
+    stored = write_once(rows, str(tmp_path / "out"), range_by=["seq"], sort_by=["seq"], partitions=4, keys=keys)
+    assert computed.value == 300
+    assert sorted(map(tuple, stored.collect())) == [(i, f"answer {i}") for i in range(300)]
+    files = [[r.seq for r in spark.read.parquet(str(f)).collect()] for f in sorted((tmp_path / "out").glob("*.parquet"))]
+    assert len(files) == 4 and sum(files, []) == list(range(300))
