@@ -106,3 +106,15 @@ def test_answers_past_a_missing_position_are_stored_once(spark, data_root, tmp_p
         stored = spark.read.parquet(*[str(p) for p in (tmp_path / "out/answers").glob("b=*")]).select("seq").union(
             spark.read.parquet(f"{out}/answers_past_gap").select("seq"))
         assert sorted(r.seq for r in stored.collect()) == want
+
+
+def test_streamed_pages_are_kept_while_they_are_indexed(spark, data_root, monkeypatch):
+    kept, upsert = [], IndexStore.upsert
+
+    def seen(store, docs, batch=None):
+        kept.append(docs.storageLevel.useMemory)
+        return upsert(store, docs, batch)
+
+    monkeypatch.setattr(IndexStore, "upsert", seen)
+    assert sp.page_stream_indexing(spark, f"{data_root}/sf0.001").count() > 0
+    assert kept == [True]
