@@ -108,6 +108,18 @@ def test_answers_past_a_missing_position_are_stored_once(spark, data_root, tmp_p
         assert sorted(r.seq for r in stored.collect()) == want
 
 
+def test_stored_answers_are_read_a_few_at_a_time(spark, tmp_path):
+    # Made-up log: one page, then many questions. Spark unpacks a row group's answers together.
+    log = [(1, "addPage p"), *((i, "queryFindPagesWhichContainWord apple") for i in range(2, 1500))]
+    (spark.createDataFrame(log, "seq bigint, line string").selectExpr("*", "now() AS logged_at", "1L AS client_id")
+     .coalesce(1).write.parquet(f"{tmp_path}/in"))
+    pages = spark.createDataFrame([("p", "apple", 5)], "page_name string, body string, n_bytes bigint")
+    got = jobs.action_log_stream_replay(spark, f"{tmp_path}/in", pages, out_dir=f"{tmp_path}/out")
+    assert _rows(got, ["seq", "message"]) == [(i, "p") for i in range(2, 1500)]
+    stored = [pq.ParquetFile(f).metadata for f in (tmp_path / "out/answers").glob("b=*/*.parquet")]
+    assert max(m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)) <= 256
+
+
 def test_streamed_pages_are_kept_while_they_are_indexed(spark, data_root, monkeypatch):
     kept, upsert = [], IndexStore.upsert
 
