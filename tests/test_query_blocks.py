@@ -23,6 +23,7 @@ FIND = {
     "pages_with_all": lambda q, post, n: se.pages_with_all(se.query_terms(q), post),
     "pages_with_any": lambda q, post, n: se.pages_with_any(se.query_terms(q), post),
     "phrase_search": lambda q, post, n: se.phrase_search(se.query_terms(q), post),
+    "word_query_answers": lambda q, post, n: se.word_query_answers(q, post),
     "ranked_search": lambda q, post, n: se.ranked_search(q, post, n),
 }
 
@@ -35,6 +36,25 @@ def test_answers_do_not_depend_on_blocks(tables, monkeypatch, name):
     assert whole and sorted(FIND[name](*tables).collect()) == whole
 
 
+def test_answers_move_as_bits_until_they_are_listed(spark, tables, monkeypatch):
+    queries, post, _ = tables
+    monkeypatch.setattr(qb, "PAGES_SEARCHED", 7)
+    monkeypatch.setattr(qb, "NAMES_PER_BATCH", 50)
+    odd = spark.createDataFrame([(90, [], "any"), (91, None, "all"), (92, ["hot", None], "all"), (93, [None], "any"),
+                                 (94, ["hot"], None), (95, ["nowhere", "hot"], "all")], queries.schema)
+    asked = queries.union(odd)
+    found = se.word_query_answers(asked, post)
+    held = {}
+    for r in post.select("doc_id", "term").collect():
+        held.setdefault(r.term, set()).add(r.doc_id)
+    for r, q in zip(found.orderBy("query_id").collect(), asked.orderBy("query_id").collect()):
+        pages = [held.get(w, set()) for w in q.words or [] if w]
+        want = sorted({"any": set.union, "all": set.intersection}[q.mode](*pages)) if pages and q.mode else []
+        assert r == (q.query_id, q.mode, len(want), want)
+    above, listed, _ = found._jdf.queryExecution().sparkPlan().toString().partition("MapInArrow")
+    assert listed and "Aggregate" not in above and "Join" not in above
+
+
 @pytest.mark.parametrize("name", ["pages_with_all", "pages_with_any", "phrase_search"])
 def test_answers_are_not_moved(tables, name):
     plan = FIND[name](*tables)._jdf.queryExecution().sparkPlan().toString()
