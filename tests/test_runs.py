@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ferrule.operators import clustering as cl
+from ferrule.operators import graph as ranking
 from ferrule.plans import clustering, graph, runs, search
 from ferrule.plans.store import write_once
 from ferrule.sources.points import parse_points
@@ -116,3 +117,14 @@ def test_rows_written_in_ranges_are_computed_once(spark, tmp_path):
     assert sorted(map(tuple, stored.collect())) == [(i, f"answer {i}") for i in range(300)]
     files = [[r.seq for r in spark.read.parquet(str(f)).collect()] for f in sorted((tmp_path / "out").glob("*.parquet"))]
     assert len(files) == 4 and sum(files, []) == list(range(300))
+
+
+def test_ranking_counts_its_graph_once(spark, tmp_path, monkeypatch):
+    lines = ["1 2", "1 2", "2 2", "2 3", "# note", "4 x"]
+    spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string").write.parquet(f"{tmp_path}/edge_text.parquet")
+    counted, degrees = [], ranking.vertex_degrees
+    monkeypatch.setattr(ranking, "vertex_degrees", lambda edges: counted.append(1) or degrees(edges))
+    runs.pagerank_run(spark, str(tmp_path), f"{tmp_path}/out", rounds=1)
+    assert len(counted) == 1
+    assert spark.read.parquet(f"{tmp_path}/out/summary").first().asDict() == {
+        "n_nodes": 3, "n_edges": 3, "n_sinks": 1, "n_self_loops": 1, "n_raw_edges": 4}
